@@ -148,7 +148,7 @@ def current_sales(sales: DataFrame, upload_log: DataFrame) -> DataFrame:
     back to a shuffle join otherwise.
     """
     completed = files_with_status(upload_log, "completed")
-    return distinct_lines(sales.join(completed, "source_file_id", "left_semi"))
+    return distinct_lines(sales.join(completed, "source_file_id", "left_semi")).select(*sales.columns)
 
 
 def latest_rows(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
