@@ -62,13 +62,13 @@ FORECAST_SCHEMA = ("product_id string, step int, date date, forecast double, low
                    "upper double, status string")
 
 
-def _forecast_group(order: Order, horizon: int, min_dates: int, fill_calendar: bool):
+def _forecast_group(order: Order, horizon: int, min_dates: int, fill_calendar: bool, key: str):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date")
-        key = pdf["product_id"].iloc[0]
         last = pdf["date"].iloc[-1]
         dates = [last + dt.timedelta(days=h) for h in range(1, horizon + 1)]
-        out = {"product_id": key, "step": np.arange(1, horizon + 1, dtype=np.int32), "date": dates}
+        out = {key: pdf[key].iloc[0], "step": np.arange(1, horizon + 1, dtype=np.int32),
+               "date": dates}
         status = "failed"
         point = lower = upper = np.full(horizon, np.nan)
         if len(pdf) >= min_dates:
@@ -87,10 +87,15 @@ def _forecast_group(order: Order, horizon: int, min_dates: int, fill_calendar: b
 
 
 def forecast_series(daily: DataFrame, order: Order, horizon: int = 30, min_dates: int = 30,
-                    fill_calendar: bool = False) -> DataFrame:
-    """Per series: ``horizon`` forecasts with 95% intervals after the last observed date."""
-    return (daily.select("product_id", "date", "y").groupBy("product_id")
-            .applyInPandas(_forecast_group(order, horizon, min_dates, fill_calendar), FORECAST_SCHEMA))
+                    fill_calendar: bool = False, key: str = "product_id") -> DataFrame:
+    """Per series: ``horizon`` forecasts with 95% intervals after the last observed date.
+
+    ``key`` names the series column (a product, or an upload file).
+    """
+    key_type = dict(daily.dtypes)[key]
+    schema = FORECAST_SCHEMA.replace("product_id string", f"{key} {key_type}")
+    return (daily.select(key, "date", "y").groupBy(key)
+            .applyInPandas(_forecast_group(order, horizon, min_dates, fill_calendar, key), schema))
 
 
 # ---------------------------------------------------------------- backtests

@@ -209,16 +209,17 @@ def price_metrics(df: DataFrame, default_cost_ratio: float = 0.4) -> DataFrame:
     return _one_row(vol, trend)
 
 
-def daily_stock_features(df: DataFrame) -> DataFrame:
-    """Ten daily features for the stock model over the whole data set."""
-    daily = (df.where(F.col("date").isNotNull()).groupBy("date")
+def daily_stock_features(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Ten daily features for the stock model, over the whole data set or per key."""
+    keys = keys or []
+    daily = (df.where(F.col("date").isNotNull()).groupBy(*keys, "date")
              .agg(F.avg("stock_level").alias("avg_stock"),
                   sum_or_zero("quantity_sold").alias("quantity_sold"),
                   sum_or_zero("reservations").alias("reservations"),
                   sum_finite("revenue").alias("revenue")))
-    w = Window.orderBy("date")
+    w = Window.partitionBy(*keys).orderBy("date")
     return daily.select(
-        "date", "avg_stock",
+        *keys, "date", "avg_stock",
         F.weekday("date").cast("int").alias("day_of_week"),
         F.month("date").cast("int").alias("month"),
         F.dayofmonth("date").cast("int").alias("day"),
