@@ -40,3 +40,11 @@ CASES = [
 def test_feature_job_matches_sql(spark, request, folder, job, sql):
     base = request.getfixturevalue(folder)
     compare_with_sql(job(spark, base), sql, base, rel=1e-6)
+
+
+def test_baseline_is_exact_with_tiny_blocks_and_chunks(spark, sf01):
+    from tillcast.operators import evaluation
+    from tillcast.sources.tables import distinct_lines, read_sales
+    lines = distinct_lines(read_sales(spark, sf01))
+    out = evaluation.moving_average_baseline(lines, [], block_rows=97, chunk_rows=53)
+    compare_with_sql(out.select("measure", "n", "mae", "rmse", "mape"), P.BASELINE_METRICS_SQL, sf01)
