@@ -13,6 +13,8 @@ CASES = [
     (P.fill_calendar, P.FILL_CALENDAR_SQL),
     (P.seasonal_decompose, P.SEASONAL_DECOMPOSE_SQL),
     (P.price_metrics, P.PRICE_METRICS_SQL),
+    (P.sales_metrics, P.SALES_METRICS_SQL),
+    (P.seasonality_label, P.SEASONALITY_LABEL_SQL),
     (P.daily_stock_features, P.DAILY_STOCK_FEATURES_SQL),
     (P.revenue_features, P.REVENUE_FEATURES_SQL),
     (P.lag_features, P.LAG_FEATURES_SQL),

@@ -261,8 +261,9 @@ def top_product_prices(df: DataFrame, k: int = 5) -> DataFrame:
 def dashboard_tables(df: DataFrame) -> DataFrame:
     """The four dashboard tables from one scan, in one long table keyed by ``view``.
 
-    Grouping sets compute the per-date and per-product aggregates in a single
-    aggregation: one scan, one shuffle, instead of four jobs.
+    A grouping-sets aggregation computes the per-date and per-product totals
+    in one pass (one scan, one shuffle); each aggregate row then expands into
+    the two views it feeds, so no branch re-reads or re-aggregates the input.
     """
     d = df.where(F.col("date").isNotNull())
     agg = (d.groupingSets([["date"], ["product_id"]], "date", "product_id")
@@ -272,29 +273,27 @@ def dashboard_tables(df: DataFrame) -> DataFrame:
                 F.avg("stock_level").alias("avg_stock"),
                 first_name().alias("product_name"),
                 F.grouping_id().alias("gid")))
-    by_date = agg.where(F.col("gid") == 1)
-    by_product = agg.where((F.col("gid") == 2) & F.col("product_id").isNotNull())
-    null_date = F.lit(None).cast("date")
+    agg = agg.where((F.col("gid") == 1) | F.col("product_id").isNotNull())
     null_str = F.lit(None).cast("string")
     null_dbl = F.lit(None).cast("double")
     null_long = F.lit(None).cast("bigint")
-    views = [
-        by_date.select(F.lit("daily_revenue").alias("view"), "date", null_str.alias("product_id"),
-                       null_str.alias("product_name"), "revenue", null_long.alias("quantity_sold"),
-                       null_long.alias("reservations"), null_dbl.alias("avg_stock")),
-        by_date.select(F.lit("daily_reservations").alias("view"), "date",
-                       null_str.alias("product_id"), null_str.alias("product_name"),
-                       null_dbl.alias("revenue"), null_long.alias("quantity_sold"),
-                       "reservations", null_dbl.alias("avg_stock")),
-        by_product.select(F.lit("product_stock").alias("view"), null_date.alias("date"),
-                          "product_id", "product_name", null_dbl.alias("revenue"),
-                          null_long.alias("quantity_sold"), null_long.alias("reservations"),
-                          "avg_stock"),
-        by_product.select(F.lit("product_comparison").alias("view"), null_date.alias("date"),
-                          "product_id", "product_name", "revenue", "quantity_sold",
-                          "reservations", "avg_stock"),
-    ]
-    out = views[0]
-    for v in views[1:]:
-        out = out.unionByName(v)
-    return out
+    null_date = F.lit(None).cast("date")
+
+    def view(name, date, pid, pname, revenue, qty, resv, stock):
+        return F.struct(F.lit(name).alias("view"), date.alias("date"), pid.alias("product_id"),
+                        pname.alias("product_name"), revenue.alias("revenue"),
+                        qty.alias("quantity_sold"), resv.alias("reservations"),
+                        stock.alias("avg_stock"))
+    c = F.col
+    by_date = F.array(
+        view("daily_revenue", c("date"), null_str, null_str, c("revenue"), null_long, null_long,
+             null_dbl),
+        view("daily_reservations", c("date"), null_str, null_str, null_dbl, null_long,
+             c("reservations"), null_dbl))
+    by_product = F.array(
+        view("product_stock", null_date, c("product_id"), c("product_name"), null_dbl, null_long,
+             null_long, c("avg_stock")),
+        view("product_comparison", null_date, c("product_id"), c("product_name"), c("revenue"),
+             c("quantity_sold"), c("reservations"), c("avg_stock")))
+    rows = agg.select(F.explode(F.when(c("gid") == 1, by_date).otherwise(by_product)).alias("v"))
+    return rows.select("v.*")

@@ -130,10 +130,54 @@ def seasonality_label(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeseries.seasonality_label(daily, ["product_id"])
 
 
+SEASONALITY_LABEL_SQL = f"""
+WITH d AS {_PRODUCT_DAILY_REVENUE},
+b AS (SELECT product_id, min(date) AS lo, max(date) AS hi, avg(y) AS m FROM d GROUP BY product_id),
+c AS (SELECT product_id, m, unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS date FROM b),
+f AS (SELECT c.product_id, c.date, coalesce(d.y, c.m) AS value,
+             row_number() OVER (PARTITION BY c.product_id ORDER BY c.date) - 1 AS pos,
+             count(*) OVER (PARTITION BY c.product_id) AS n
+      FROM c LEFT JOIN d ON c.product_id = d.product_id AND c.date = d.date),
+t AS (SELECT *, CASE WHEN count(value) OVER w = 7 THEN avg(value) OVER w END AS trend FROM f
+      WINDOW w AS (PARTITION BY product_id ORDER BY date ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)),
+p AS (SELECT product_id, pos % 7 AS phase, avg(value - trend) AS pm FROM t GROUP BY 1, 2),
+s AS (SELECT product_id, phase, pm - avg(pm) OVER (PARTITION BY product_id) AS seasonal FROM p),
+g AS (SELECT t.product_id, max(n) AS days,
+             CASE WHEN stddev_pop(value) <> 0 THEN stddev_pop(seasonal) / stddev_pop(value) END AS st
+      FROM t JOIN s ON t.product_id = s.product_id AND t.pos % 7 = s.phase GROUP BY t.product_id)
+SELECT b.product_id, CAST(coalesce(g.days, (SELECT max(n) FROM f WHERE f.product_id = b.product_id))
+                          AS BIGINT) AS days,
+       CASE WHEN g.days >= 14 THEN g.st END AS strength,
+       CASE WHEN coalesce(g.days, 0) < 14 THEN 'Insufficient data' WHEN g.st > 0.5 THEN 'Strong'
+            WHEN g.st > 0.3 THEN 'Moderate' ELSE 'Weak' END AS label
+FROM b LEFT JOIN g ON b.product_id = g.product_id
+"""
+
+
 def sales_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeseries.sales_metrics(read_sales(spark, base_dir))
 
 
+SALES_METRICS_SQL = f"""
+WITH d AS (SELECT date, {_FIN_REV} AS v FROM daily_sales WHERE date IS NOT NULL GROUP BY date),
+p AS (SELECT date, v, row_number() OVER (ORDER BY date) - 1 AS pos, count(*) OVER () AS n FROM d),
+t AS (SELECT *, CASE WHEN count(v) OVER w = 31 THEN (sum(v) OVER w - 0.5 * lag(v, 15) OVER o
+                                                    - 0.5 * lead(v, 15) OVER o) / 30.0 END AS trend
+      FROM p WHERE n >= 60
+      WINDOW w AS (ORDER BY date ROWS BETWEEN 15 PRECEDING AND 15 FOLLOWING), o AS (ORDER BY date)),
+ph AS (SELECT pos % 30 AS phase, avg(v - trend) AS pm FROM t GROUP BY 1),
+s AS (SELECT phase, pm - avg(pm) OVER () AS seasonal FROM ph),
+r AS (SELECT s.seasonal, v - trend - s.seasonal AS resid FROM t JOIN s ON t.pos % 30 = s.phase
+      WHERE trend IS NOT NULL),
+e AS (SELECT arg_min(v, date) AS f, arg_max(v, date) AS l FROM d)
+SELECT CASE WHEN f <> 0 THEN round_even((l - f) / f * 100 * 10, 0) / 10 END AS growth_rate,
+       (SELECT m FROM (SELECT strftime(date, '%B') AS m, sum(v) AS tot FROM d GROUP BY 1)
+        ORDER BY tot DESC, m LIMIT 1) AS peak_month,
+       (SELECT round_even(stddev_pop(seasonal) / stddev_pop(resid) * 100, 0) / 100 FROM r) AS seasonality
+FROM e
+"""
+
+
 def price_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeseries.price_metrics(read_sales(spark, base_dir))
 
