@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import arima, features, ml, series_models, trend
 from tillcast.operators.arima import Order
-from tillcast.sources.tables import read_sales
+from tillcast.sources.tables import distinct_lines, read_sales
 
 START = dt.date(2022, 1, 3)
 
@@ -130,7 +130,7 @@ def test_segmentation_finds_planted_clusters(spark):
 def test_chunked_line_windows_equal_plain_windows(spark, sf001):
     sales = read_sales(spark, sf001)
     small = features.line_window_features(sales, chunk_rows=40).orderBy("source_file_id", "line_no")
-    lines = features.model_lines(sales)
+    lines = distinct_lines(features.model_lines(sales))
     w = Window.partitionBy("product_id").orderBy(*features.LINE_ORDER)
     plain = lines.select("source_file_id", "line_no",
                          F.lag("quantity_sold", 7, 0).over(w).alias("sales_lag_7"),

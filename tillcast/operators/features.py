@@ -30,18 +30,25 @@ LINE_ORDER = ["date", "source_file_id", "line_no"]
 
 
 def model_lines(sales: DataFrame) -> DataFrame:
-    """Distinct lines with a date and product, and the three count measures cleaned."""
-    lines = distinct_lines(sales.where(F.col("date").isNotNull() & F.col("product_id").isNotNull()))
+    """Lines with a date and product, and the three count measures cleaned.
+
+    Copies of a line are still present here; ``with_line_position`` drops them.
+    """
+    lines = sales.where(F.col("date").isNotNull() & F.col("product_id").isNotNull())
     return lines.withColumns({m: clean_measure(m, integer=True) for m in FEATURE_PREFIX})
 
 
 def with_line_position(lines: DataFrame) -> DataFrame:
-    """Add ``_pos``, each line's rank within its product in (date, file, line) order.
+    """Keep each line once and add ``_pos``, its rank within its product in
+    (date, file, line) order.
 
-    Blocks are (date, source_file_id): contiguous in that order, and numerous
-    enough that no block holds more than one file's lines of one day.
+    Blocks are (date, source_file_id): contiguous in that order, and no block
+    holds more than one file's lines of one product and day, so the best
+    seller's lines spread over many blocks.  Copies of a line fall into the
+    same block and are dropped there.
     """
-    return dense_position(lines, ["product_id"], ["date", "source_file_id"], ["line_no"])
+    return dense_position(lines, ["product_id"], ["date", "source_file_id"], ["line_no"],
+                          dedupe_on="line_no")
 
 
 def _line_window_columns(w, lags: bool, rolling: bool, rates: bool) -> dict[str, Column]:
@@ -123,7 +130,7 @@ def inventory_features(sales: DataFrame) -> DataFrame:
     of every numeric feature and a final pass that turns any non-finite value
     into 0.  ``stock_level`` stays unclipped as the target.
     """
-    lines = distinct_lines(sales.where(F.col("date").isNotNull() & F.col("product_id").isNotNull()))
+    lines = sales.where(F.col("date").isNotNull() & F.col("product_id").isNotNull())
     cleaned = lines.select("source_file_id", "line_no", "product_id", "date", *[
         clean_measure(m, integer=m in INTEGER_MEASURES).alias(m) for m in MEASURES])
     positioned = with_line_position(cleaned)

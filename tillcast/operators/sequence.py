@@ -27,12 +27,20 @@ DEFAULT_CHUNK_ROWS = 1_000_000
 
 
 def dense_position(df: DataFrame, keys: list[str], block_cols: list[Column | str],
-                   order_cols: list[str], pos_col: str = "_pos") -> DataFrame:
+                   order_cols: list[str], pos_col: str = "_pos",
+                   dedupe_on: str | None = None) -> DataFrame:
     """Add ``pos_col``: the 0-based rank of each row within ``keys``.
 
     The order is ``block_cols`` then ``order_cols``; block columns must be
     monotone in that order (a prefix of it, or an integer bucket of its last
     column).  ``order_cols`` must make the order total within a block.
+
+    ``dedupe_on`` drops exact copies that share a block and that column (the
+    first order column), inside the block window itself.  Copies of a sales
+    line share its product, date and file, so they meet in one block and no
+    separate de-duplication shuffle is needed.  Block counts are then
+    aggregated on the block partitioning the window already produced, so the
+    only other shuffles carry the narrow count table.
     """
     names = []
     cols = []
@@ -41,13 +49,17 @@ def dense_position(df: DataFrame, keys: list[str], block_cols: list[Column | str
         names.append(name)
         cols.append(F.col(b) if isinstance(b, str) else b.alias(name))
     with_blocks = df.select("*", *[c for c, b in zip(cols, block_cols) if not isinstance(b, str)])
-    counts = with_blocks.groupBy(*keys, *names).agg(F.count(F.lit(1)).alias("_n"))
+    inside = Window.partitionBy(*keys, *names).orderBy(*order_cols)
+    if dedupe_on is not None:
+        prev = F.lag(dedupe_on).over(inside)
+        with_blocks = with_blocks.withColumn("_prev", prev) \
+            .where(F.col("_prev").isNull() | (F.col("_prev") != F.col(dedupe_on))).drop("_prev")
+    numbered = with_blocks.withColumn("_rn", F.row_number().over(inside))
+    counts = numbered.groupBy(*keys, *names).agg(F.max("_rn").alias("_n"))
     before = Window.partitionBy(*keys).orderBy(*names).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, *names,
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy(*keys, *names).orderBy(*order_cols)
-    numbered = with_blocks.withColumn("_rn", F.row_number().over(inside))
     out = numbered.join(offsets, [*keys, *names]) \
         .withColumn(pos_col, F.col("_off") + F.col("_rn") - F.lit(1))
     drop = ["_off", "_rn"] + [n for n, b in zip(names, block_cols) if not isinstance(b, str)]

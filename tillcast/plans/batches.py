@@ -440,9 +440,8 @@ def approx_winsorize_bounds(spark: SparkSession, base_dir: str, accuracy: int =
 
 def store_metrics(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     """Baseline metric rows per file, written to the metric store (replacing the file's rows)."""
-    distinct = distinct_lines(lines)
-    m = evaluation.moving_average_baseline(distinct, ["source_file_id"])
-    files = distinct.select("source_file_id").distinct()
+    m = evaluation.moving_average_baseline(lines, ["source_file_id"])
+    files = lines.select("source_file_id").distinct()
     types = spark.createDataFrame(list(evaluation.BASELINE_MEASURES.items()),
                                   "measure string, model_type string")
     grid = files.crossJoin(F.broadcast(types))

@@ -540,9 +540,7 @@ FROM {_NAIVE7}
 
 
 def baseline_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    from tillcast.sources.tables import distinct_lines
-    lines = distinct_lines(read_sales(spark, base_dir))
-    out = evaluation.moving_average_baseline(lines, [])
+    out = evaluation.moving_average_baseline(read_sales(spark, base_dir), [])
     return out.select("measure", "n", "mae", "rmse", "mape")
 
 
