@@ -81,3 +81,21 @@ def without_files(df: DataFrame, files: DataFrame, col: str = "source_file_id")
 def id_from(*cols) -> F.Column:
     """A deterministic 63-bit row id derived from the row's key, so reruns reuse ids."""
     return F.xxhash64(*cols).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+
+
+def purged_file_ids(upload_log: DataFrame) -> list[int]:
+    """Ids of files whose current status is 'purged' (one small row per purged file)."""
+    from tillcast.sources.tables import files_with_status
+    return [r[0] for r in files_with_status(upload_log, "purged").collect()]
+
+
+def visible(df: DataFrame, purged_ids: list[int], col: str = "source_file_id") -> DataFrame:
+    """Rows of files that are not purged.
+
+    The ids are literals, so on a store partitioned by ``col`` the filter
+    prunes the purged partitions at planning time: their files are never
+    listed or read, and purging needs no rewrite of the surviving data.
+    """
+    if not purged_ids:
+        return df
+    return df.where(~F.col(col).isin(purged_ids))
