@@ -161,12 +161,18 @@ QUALIFY row_number() OVER (PARTITION BY source_file_id, product_id, prediction_d
 
 
 def mean_daily_quantity(lines: DataFrame) -> DataFrame:
-    """Per (file, product) and per (file, 'ALL'): mean over dates of daily summed quantity."""
-    dated = lines.where(F.col("date").isNotNull())
-    per_product = (dated.where(F.col("product_id").isNotNull())
-                   .groupBy("source_file_id", "product_id", "date")
-                   .agg(sum_or_zero("quantity_sold").alias("q")))
-    per_all = (dated.groupBy("source_file_id", "date").agg(sum_or_zero("quantity_sold").alias("q"))
+    """Per (file, product) and per (file, 'ALL'): mean over dates of daily summed quantity.
+
+    One aggregation per (file, product, date) feeds both levels; the 'ALL'
+    totals re-aggregate it, so the lines are shuffled once.  Rows without a
+    product form their own group, counted in 'ALL' only.
+    """
+    per = (lines.where(F.col("date").isNotNull())
+           .groupBy("source_file_id", "product_id", "date")
+           .agg(F.sum("quantity_sold").alias("q")))
+    per_product = per.where(F.col("product_id").isNotNull()) \
+        .withColumn("q", F.coalesce("q", F.lit(0)))
+    per_all = (per.groupBy("source_file_id", "date").agg(F.coalesce(F.sum("q"), F.lit(0)).alias("q"))
                .withColumn("product_id", F.lit(reports.ALL)))
     daily = per_product.unionByName(per_all)
     return daily.groupBy("source_file_id", "product_id").agg(F.avg("q").alias("q"))
@@ -257,13 +263,19 @@ GROUP BY product_id, date HAVING count(*) FILTER (WHERE late) > 0
 
 
 def daily_actuals(lines: DataFrame) -> DataFrame:
-    """Per date: revenue and reservations, per product and for 'ALL' (one long table)."""
-    dated = lines.where(F.col("date").isNotNull())
-    per_product = (dated.where(F.col("product_id").isNotNull()).groupBy("product_id", "date")
-                   .agg(sum_finite("revenue").alias("revenue"),
-                        sum_or_zero("reservations").alias("reservations")))
-    per_all = (dated.groupBy("date").agg(sum_finite("revenue").alias("revenue"),
-                                         sum_or_zero("reservations").alias("reservations"))
+    """Per date: revenue and reservations, per product and for 'ALL' (one long table).
+
+    The lines are aggregated once per (product, date); 'ALL' re-aggregates
+    those partial totals, so the lines are shuffled only once.
+    """
+    per = (lines.where(F.col("date").isNotNull()).groupBy("product_id", "date")
+           .agg(F.sum(finite_or_null("revenue")).alias("revenue"),
+                F.sum("reservations").alias("reservations")))
+    per_product = per.where(F.col("product_id").isNotNull()).select(
+        "product_id", "date", F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+        F.coalesce("reservations", F.lit(0)).cast("bigint").alias("reservations"))
+    per_all = (per.groupBy("date").agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+                                       sum_or_zero("reservations").alias("reservations"))
                .withColumn("product_id", F.lit(reports.ALL)))
     return per_product.unionByName(per_all)
 
