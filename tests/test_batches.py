@@ -133,3 +133,33 @@ def test_score_reservations_matches_the_feature_sum(spark, sf01):
             assert math.isclose(r.upper_bound - r.forecast, 1.2815516 * m.sigma, rel_tol=1e-6)
         checked += 1
     assert checked > 0
+
+
+def test_forecast_dedup_rerun_changes_nothing(spark, sf01):
+    first = B.forecast_store_dedup(spark, sf01)
+    path = first.inputFiles()[0].rsplit("/source_file_id=", 1)[0]
+    before = sorted(map(tuple, first.collect()))
+    again = sorted(map(tuple, B.dedup_forecast_store(spark, path).collect()))
+    assert before == again
+
+
+def test_purge_second_run_removes_nothing(spark, sf01):
+    import tempfile
+    out = tempfile.mkdtemp(prefix="purge-") + "/tables"
+    counts = B.purge_files(spark, sf01, out).collect()
+    assert counts and any(r["rows_removed"] > 0 for r in counts)
+    second = B.purge_files(spark, out, out + "-again").collect()
+    assert {(r["table_name"], r["source_file_id"]) for r in second} == \
+        {(r["table_name"], r["source_file_id"]) for r in counts}
+    assert all(r["rows_removed"] == 0 for r in second)
+
+
+def test_visible_prunes_purged_partitions(spark, sf01):
+    from tillcast.sources import stores
+    purged = stores.purged_file_ids(spark.read.parquet(f"{sf01}/upload_log.parquet"))
+    assert purged
+    path = B.forecast_store_dedup(spark, sf01).inputFiles()[0].rsplit("/source_file_id=", 1)[0]
+    df = stores.visible(spark.read.parquet(path), purged)
+    assert df.where(df.source_file_id.isin(purged)).count() == 0
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "NOT source_file_id" in plan

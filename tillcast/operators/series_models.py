@@ -13,7 +13,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import finite_or_null, sum_or_zero
@@ -40,7 +40,6 @@ def daily_totals(sales: DataFrame, measure: str, by_product: bool) -> DataFrame:
 def _metrics(y: np.ndarray, p: np.ndarray) -> dict:
     e = y - p
     mse = float(np.mean(e * e))
-    var = float(np.var(y))
     sst = float(np.sum((y - y.mean()) ** 2))
     if sst == 0:
         r2 = 1.0 if np.all(e == 0) else 0.0
@@ -49,11 +48,7 @@ def _metrics(y: np.ndarray, p: np.ndarray) -> dict:
     nz = y != 0
     mape = float(np.mean(np.abs(e[nz] / y[nz])) * 100.0) if nz.any() else None
     return {"mse": mse, "rmse": float(np.sqrt(mse)), "mae": float(np.mean(np.abs(e))), "r2": r2,
-            "mape": mape, "var": var}
-
-
-def _round(v, d):
-    return None if v is None or not np.isfinite(v) else float(np.rint(v * 10 ** d) / 10 ** d)
+            "mape": mape}
 
 
 # ---------------------------------------------------------------- forecasts

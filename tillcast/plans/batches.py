@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.columns import finite_or_null, is_finite, sum_finite, sum_or_zero
+from tillcast.functions.columns import (
+    INTEGER_MEASURES, MEASURES, clean_measure, finite_or_null, sum_or_zero,
+)
 from tillcast.operators import evaluation, filters, reports
-from tillcast.functions.columns import MEASURES, INTEGER_MEASURES, clean_measure
 from tillcast.session import new_work_dir
 from tillcast.sources import stores
 from tillcast.sources.tables import (
@@ -359,11 +360,14 @@ def purge_files(spark: SparkSession, base_dir: str, out_root: str) -> DataFrame:
     """Write the four tables without the rows of purged files; report rows removed.
 
     Purged files are those whose current status is 'purged'.  The cleaned
-    tables are written under ``out_root`` (one folder per table, partitioned
-    by file), so the job never deletes input data; readers switch to the new
-    folders.  A second run over the output removes nothing.
+    tables are written under ``out_root`` as ``<table>.parquet`` (partitioned
+    by file) next to a copy of the upload log, so the output is itself a table
+    folder: the job never deletes input data, readers switch to the new
+    folder, and a second run over the output removes nothing.
     """
-    purged = files_with_status(read_table(spark, base_dir, "upload_log"), "purged").cache()
+    log = read_table(spark, base_dir, "upload_log")
+    log.write.mode("errorifexists").parquet(f"{out_root}/upload_log.parquet")
+    purged = files_with_status(log, "purged").cache()
     counts = []
     for table in ("daily_sales", "product_forecast", "inventory_prediction", "model_metric"):
         df = read_table(spark, base_dir, table)
@@ -372,7 +376,7 @@ def purge_files(spark: SparkSession, base_dir: str, out_root: str) -> DataFrame:
                    .select(F.lit(table).alias("table_name"), "source_file_id",
                            F.coalesce("n", F.lit(0)).cast("bigint").alias("rows_removed")))
         counts.append(removed)
-        stores.write_partitions(stores.without_files(df, purged), f"{out_root}/{table}")
+        stores.write_partitions(stores.without_files(df, purged), f"{out_root}/{table}.parquet")
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
