@@ -40,7 +40,7 @@ def load_sales_lines(spark: SparkSession, sales: DataFrame, out_dir: str) -> tup
     """
     validate_columns(sales)
     good, bad = split_quarantine(sales.select(*SALES_COLUMNS))
-    good.write.mode("overwrite").partitionBy("source_file_id").parquet(f"{out_dir}/lines")
+    stores.write_partitions(good, f"{out_dir}/lines", spread_col="line_no")
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     lines = spark.read.schema(SALES_SCHEMA).parquet(f"{out_dir}/lines").select(*SALES_COLUMNS)
     return lines, spark.read.parquet(f"{out_dir}/quarantine")
@@ -376,7 +376,9 @@ def purge_files(spark: SparkSession, base_dir: str, out_root: str) -> DataFrame:
                    .select(F.lit(table).alias("table_name"), "source_file_id",
                            F.coalesce("n", F.lit(0)).cast("bigint").alias("rows_removed")))
         counts.append(removed)
-        stores.write_partitions(stores.without_files(df, purged), f"{out_root}/{table}.parquet")
+        spread = "line_no" if "line_no" in df.columns else None
+        stores.write_partitions(stores.without_files(df, purged), f"{out_root}/{table}.parquet",
+                                spread_col=spread)
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

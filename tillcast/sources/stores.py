@@ -61,9 +61,22 @@ def latest_predictions(predictions: DataFrame) -> DataFrame:
     return latest_rows(predictions, PREDICTION_KEY, ["created_at", "prediction_id"])
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str = "source_file_id") -> None:
-    """Replace exactly the partitions present in ``df``; other files' rows stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_partitions(df: DataFrame, path: str, partition_col: str = "source_file_id",
+                     spread_col: str | None = None, spread: int = 16) -> None:
+    """Replace exactly the partitions present in ``df``; other files' rows stay untouched.
+
+    Rows are clustered by the partition column first, so each partition gets
+    a few files instead of one per writing task.  ``spread_col`` splits a
+    partition over up to ``spread`` tasks by that column's value (for example
+    the line number), so one upload file holding a large share of all lines
+    is still written in parallel; the split is deterministic, so a retried
+    task writes the same rows.
+    """
+    if spread_col is None:
+        clustered = df.repartition(partition_col)
+    else:
+        clustered = df.repartition(partition_col, F.pmod(F.col(spread_col), F.lit(spread)))
+    (clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 
