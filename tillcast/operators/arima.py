@@ -121,12 +121,15 @@ def _unpack(theta: np.ndarray, o: Order, n_beta: int, with_const: bool):
 
 
 def fit(y: np.ndarray, o: Order, exog: np.ndarray | None = None, max_iter: int = 50,
-        with_const: bool | None = None, condition: int | None = None) -> Fit:
+        with_const: bool | None = None, condition: int | None = None,
+        tol: float = 1e-7) -> Fit:
     """Fit SARIMA(p,d,q)(P,D,Q,s) with optional regressors by conditional least squares.
 
     ``condition`` is the number of differenced rows the sum of squares is
     conditioned on (default: the AR order); candidates compared by AIC must
-    share it so that they are scored on a common sample.
+    share it so that they are scored on a common sample.  Iteration stops
+    after ``max_iter`` steps or when a step improves the sum of squares by
+    less than ``tol`` relative to it.
     """
     y = np.asarray(y, dtype=float)
     n_beta = 0 if exog is None else exog.shape[1]
@@ -183,7 +186,7 @@ def fit(y: np.ndarray, o: Order, exog: np.ndarray | None = None, max_iter: int =
                 lam = max(lam / 10, 1e-12)
                 break
             lam *= 10
-        if not improved or rel < 1e-10:
+        if not improved or rel < tol:
             break
     if not np.isfinite(sse):
         return Fit(False, o, message="fit did not converge")
