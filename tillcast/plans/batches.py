@@ -242,7 +242,9 @@ QUALIFY row_number() OVER (PARTITION BY source_file_id, product_id, forecast_typ
 def late_rows_rerun(spark: SparkSession, base_dir: str, watermark_days: int = 7) -> DataFrame:
     """Product-days with rows arriving more than ``watermark_days`` days after their date."""
     df = read_sales(spark, base_dir).where(F.col("date").isNotNull() & F.col("product_id").isNotNull())
-    cutoff = F.to_timestamp(F.date_add("date", watermark_days + 1))
+    # Midnight UTC at the start of date + watermark_days + 1, whatever the session time zone.
+    cutoff = F.timestamp_seconds(
+        F.unix_date(F.date_add("date", watermark_days + 1)).cast("bigint") * F.lit(86400))
     late = F.col("loaded_at") >= cutoff
     out = df.groupBy("product_id", "date").agg(
         F.count_if(late).alias("late_rows"), F.count(F.lit(1)).alias("all_rows"),
