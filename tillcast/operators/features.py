@@ -17,6 +17,7 @@ from tillcast.functions.columns import (
     INTEGER_MEASURES, MEASURES, calendar_columns, clean_measure, clip, finite_or_null,
     is_finite, sum_or_zero,
 )
+from tillcast.operators.quantiles import exact_percentiles
 from tillcast.operators.sequence import DEFAULT_CHUNK_ROWS, dense_position, halo_windows, trailing
 from tillcast.sources.tables import distinct_lines
 
@@ -96,18 +97,22 @@ def winsorize(df: DataFrame, keys: list[str], columns: list[str], lower: float =
               upper: float = 0.95, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Clip each column to its per-key ``lower`` and ``upper`` percentiles (as doubles).
 
-    Bounds are a grouped aggregate (one row per key) joined back.  Exact
-    percentiles interpolate between closest ranks; their memory grows with
-    the distinct values of a key, so ``exact=False`` switches to bounded
-    ``percentile_approx`` for very large keys.
+    Bounds are a grouped table (one row per key) joined back.  Exact bounds
+    interpolate between closest ranks and are computed by ranking distinct
+    values, which spills instead of holding a key's values in memory;
+    ``exact=False`` uses ``percentile_approx`` with bounded memory instead.
     """
-    aggs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        q = F.percentile(x, [lower, upper]) if exact else \
-            F.percentile_approx(x, [lower, upper], accuracy)
-        aggs.append(q.alias(f"_b_{c}"))
-    bounds = df.groupBy(*keys).agg(*aggs)
+    if exact:
+        long = df.select(*keys, F.explode(F.array(*[
+            F.struct(F.lit(c).alias("_m"), F.col(c).cast("double").alias("_x")) for c in columns]))
+            .alias("_e")).select(*keys, "_e._m", "_e._x")
+        b = exact_percentiles(long, [*keys, "_m"], "_x", [lower, upper], ["_lo", "_hi"])
+        bounds = b.groupBy(*keys).agg(*[
+            F.max(F.when(F.col("_m") == c, F.array("_lo", "_hi"))).alias(f"_b_{c}") for c in columns])
+    else:
+        bounds = df.groupBy(*keys).agg(*[
+            F.percentile_approx(F.col(c).cast("double"), [lower, upper], accuracy).alias(f"_b_{c}")
+            for c in columns])
     out = df.join(bounds, keys)
     return out.withColumns({
         c: F.least(F.greatest(F.col(c).cast("double"), F.col(f"_b_{c}")[0]), F.col(f"_b_{c}")[1])

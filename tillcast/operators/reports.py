@@ -19,6 +19,7 @@ from tillcast.functions.columns import (
     div_or_one, finite_or_null, first_name, is_finite, round_half_even, sum_finite,
     sum_or_zero,
 )
+from tillcast.operators.quantiles import exact_percentiles
 
 ALL = "ALL"
 
@@ -105,16 +106,19 @@ TIERS = ("Low", "Medium", "High", "Premium")
 def quartile_edges(df: DataFrame, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """One row: min, q25, q50, q75, max of finite revenue.
 
-    ``exact`` uses interpolated percentiles, whose memory grows with the
-    number of distinct values; otherwise ``percentile_approx`` bounds memory
-    by ``accuracy`` and its rank error is at most 1/accuracy.
+    ``exact`` ranks the distinct values (a spilling sort, one task for the
+    whole data set); otherwise ``percentile_approx`` bounds memory by
+    ``accuracy`` and its rank error is at most 1/accuracy.
     """
     r = finite_or_null("revenue")
-    qs = F.percentile(r, [0.25, 0.5, 0.75]) if exact else \
-        F.percentile_approx(r, [0.25, 0.5, 0.75], accuracy)
-    return df.agg(F.min(r).alias("e0"), qs.alias("q"), F.max(r).alias("e4")) \
-        .select("e0", F.col("q")[0].alias("e1"), F.col("q")[1].alias("e2"),
-                F.col("q")[2].alias("e3"), "e4")
+    ends = df.agg(F.min(r).alias("e0"), F.max(r).alias("e4"))
+    if exact:
+        qs = exact_percentiles(df.select(r.alias("r")), [], "r", [0.25, 0.5, 0.75],
+                               ["e1", "e2", "e3"])
+    else:
+        qs = df.agg(F.percentile_approx(r, [0.25, 0.5, 0.75], accuracy).alias("q")).select(
+            F.col("q")[0].alias("e1"), F.col("q")[1].alias("e2"), F.col("q")[2].alias("e3"))
+    return ends.crossJoin(qs).select("e0", "e1", "e2", "e3", "e4")
 
 
 def revenue_quartiles(df: DataFrame, exact: bool = True) -> DataFrame:
