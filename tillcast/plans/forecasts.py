@@ -132,3 +132,9 @@ def multiplicative_backtest(spark: SparkSession, base_dir: str, by_product: bool
     """Trend times (1 + weekly and yearly seasonality) on scaled daily revenue."""
     daily = sm.daily_totals(read_sales(spark, base_dir), "revenue", by_product)
     return trend.scaled_backtest(daily, multiplicative=True, floor_zero=False, guard=False)
+
+
+def model_accuracy_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean in-sample accuracy and fitted/failed counts per model type across all products."""
+    models = fit_and_store(spark, base_dir, list(sm.PRESETS), "mean", None)
+    return sm.mean_accuracy_by_type(models)
