@@ -118,3 +118,12 @@ def test_guarded_metrics(spark):
     assert m["mae"] == pytest.approx(2.3333, abs=1e-4)
     assert m["r2"] == pytest.approx(0.895) and m["mape"] == pytest.approx(20.0)
     assert pred.where(F.col("y") == 0).count() == 1
+
+
+def test_display_formats(spark):
+    from tillcast.functions.columns import money_text, number_text, percent_text
+    df = spark.createDataFrame([(1234.5, 12.345, 1234, 1234.5), (-1234.5, None, 0, None)],
+                               "r double, s double, q bigint, a double")
+    got = [tuple(r) for r in df.select(money_text("r"), percent_text("s"), number_text("q", 0),
+                                       number_text("a", 2)).collect()]
+    assert got == [("$1,234.50", "12.3%", "1,234", "1,234.50"), ("$-1,234.50", "-", "0", "-")]
