@@ -100,6 +100,7 @@ FROM {_CURRENT_STATUS} WHERE status = 'completed'
 
 
 def batch_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct (upload file, product) pairs that have stored forecasts."""
     return read_table(spark, base_dir, "product_forecast").select(
         "source_file_id", "product_id").distinct()
 
@@ -121,6 +122,7 @@ def dedup_forecast_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def dedup_prediction_store(spark: SparkSession, path: str) -> DataFrame:
+    """Rewrite a prediction store so each file, product and day has one row, the latest."""
     store = stores.read_store(spark, path, stores.PREDICTION_SCHEMA)
     deduped = stores.latest_predictions(store).checkpoint()
     stores.write_partitions(deduped, path)
@@ -148,6 +150,7 @@ QUALIFY row_number() OVER (PARTITION BY source_file_id, product_id, forecast_typ
 
 
 def prediction_store_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Copy the stored inventory predictions into a fresh store and deduplicate it in place."""
     return dedup_prediction_store(
         spark, _copy_to_store(spark, base_dir, "inventory_prediction", "predictions"))
 
@@ -339,6 +342,7 @@ def export_rows(df: DataFrame, path: str) -> None:
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read an exported CSV back with the sales schema and the export's options."""
     return spark.read.schema(SALES_SCHEMA).options(**CSV_OPTIONS).csv(path)
 
 
@@ -388,6 +392,7 @@ def purge_files(spark: SparkSession, base_dir: str, out_root: str) -> DataFrame:
 
 
 def purge_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Remove purged upload files from the four tables, written to a fresh folder; report rows removed."""
     return purge_files(spark, base_dir, new_work_dir(spark, "purged"))
 
 
@@ -474,6 +479,7 @@ def store_metrics(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame
 
 
 def store_model_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moving-average baseline errors per upload file, written to a fresh metric store."""
     out = store_metrics(spark, read_sales(spark, base_dir), new_work_dir(spark, "metrics"))
     return out.select("source_file_id", "product_id", "model_type", "mape", "rmse", "mae")
 

@@ -22,6 +22,7 @@ _NAIVE7 = f"""(SELECT product_id, date, y, lag(y, 7) OVER (PARTITION BY product_
 
 
 def revenue_moving_avg(spark: SparkSession, base_dir: str, product_id: str | None = None) -> DataFrame:
+    """Daily revenue with strict 7- and 30-row moving averages (whole data set or one product)."""
     return timeseries.revenue_moving_avg(read_sales(spark, base_dir), product_id)
 
 
@@ -37,6 +38,7 @@ WINDOW w7 AS (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
 
 def reservations_moving_avg(spark: SparkSession, base_dir: str,
                             product_id: str | None = None) -> DataFrame:
+    """Daily reservations with a strict 7-row moving average (whole data set or one product)."""
     return timeseries.reservations_moving_avg(read_sales(spark, base_dir), product_id)
 
 
@@ -50,6 +52,7 @@ WINDOW w7 AS (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 
 
 def sales_trend(spark: SparkSession, base_dir: str, by_product: bool = False) -> DataFrame:
+    """Daily revenue, units and reservations with strict moving averages over the whole history."""
     return timeseries.sales_trend(read_sales(spark, base_dir), by_product)
 
 
@@ -68,6 +71,7 @@ WINDOW w7 AS (PARTITION BY product_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND
 
 
 def price_elasticity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product, the change in units sold from each price to the next lower one."""
     return timeseries.price_elasticity(read_sales(spark, base_dir))
 
 
@@ -91,6 +95,7 @@ def _product_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fill_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product's daily revenue with missing days filled by its mean observed day."""
     daily = _product_daily_revenue(spark, base_dir)
     return timeseries.fill_calendar(daily, ["product_id"]).withColumnRenamed("value", "revenue")
 
@@ -106,6 +111,7 @@ FROM c LEFT JOIN d ON c.product_id = d.product_id AND c.date = d.date
 
 def seasonal_decompose(spark: SparkSession, base_dir: str, period: int = 7,
                        by_product: bool = True) -> DataFrame:
+    """Additive trend, seasonal and residual parts of each product's daily revenue."""
     daily = reports.daily_series(read_sales(spark, base_dir), "revenue", by_product)
     return timeseries.seasonal_decompose(daily, ["product_id"], period)
 
@@ -126,6 +132,7 @@ FROM t JOIN s ON t.product_id = s.product_id AND t.pos % 7 = s.phase
 
 
 def seasonality_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly seasonality strength and label per product on its calendar-filled revenue."""
     daily = _product_daily_revenue(spark, base_dir)
     return timeseries.seasonality_label(daily, ["product_id"])
 
@@ -155,6 +162,7 @@ FROM b LEFT JOIN g ON b.product_id = g.product_id
 
 
 def sales_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Growth from first to last day, peak month name across years, and seasonality strength."""
     return timeseries.sales_metrics(read_sales(spark, base_dir))
 
 
@@ -179,6 +187,7 @@ FROM e
 
 
 def price_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price volatility of daily mean prices and the margin trend from first to last day."""
     return timeseries.price_metrics(read_sales(spark, base_dir))
 
 
@@ -196,6 +205,7 @@ FROM c
 
 
 def daily_stock_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten daily features of the stock model over the whole data set."""
     return timeseries.daily_stock_features(read_sales(spark, base_dir))
 
 
@@ -215,6 +225,7 @@ WINDOW w AS (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 
 
 def revenue_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The eleven daily revenue features of the revenue model, warm-up rows dropped."""
     return timeseries.revenue_features(read_sales(spark, base_dir))
 
 
@@ -235,6 +246,7 @@ WHERE lag_14 IS NOT NULL AND ma_14 IS NOT NULL
 
 
 def lag_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product, units, reservations and stock 1, 3 and 7 lines back (0 when none)."""
     out = features.line_window_features(read_sales(spark, base_dir), lags=True, rolling=False,
                                         rates=False)
     return out.select("source_file_id", "line_no", "product_id", "date",
@@ -256,6 +268,7 @@ WINDOW w AS (PARTITION BY product_id ORDER BY date, source_file_id, line_no)
 
 
 def rolling_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product, trailing means of units, reservations and stock over 1, 3, 7 and 30 lines."""
     out = features.line_window_features(read_sales(spark, base_dir), lags=False, rolling=True,
                                         rates=False)
     return out.select("source_file_id", "line_no",
@@ -278,6 +291,7 @@ ROLLING_FEATURES_SQL = _rolling_sql()
 
 
 def change_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product, clipped relative change of units, stock and reservations from the previous line."""
     out = features.line_window_features(read_sales(spark, base_dir), lags=False, rolling=False,
                                         rates=True)
     return out.select("source_file_id", "line_no", "sales_rate", "stock_rate", "reservation_rate")
@@ -298,6 +312,7 @@ WINDOW w AS (PARTITION BY product_id ORDER BY date, source_file_id, line_no)
 
 
 def winsorize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product, every cleaned measure clipped to its 5th and 95th percentile."""
     return features.winsorize_lines(read_sales(spark, base_dir)).select(
         "source_file_id", "line_no", "product_id", "price", "stock_level", "quantity_sold",
         "reservations", "revenue")
@@ -323,6 +338,7 @@ WINSORIZE_SQL = _winsorize_sql()
 
 
 def stock_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per line, units sold and reserved over stock, clipped to 0..10."""
     return features.stock_ratios(read_sales(spark, base_dir))
 
 
@@ -337,10 +353,12 @@ FROM (SELECT source_file_id, line_no, {_CLEAN3} FROM daily_sales
 
 
 def inventory_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The full row-level feature table of the stock model."""
     return features.inventory_features(read_sales(spark, base_dir))
 
 
 def prepare_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product daily series with price and stock gaps filled and partial target means."""
     return features.prepare_series(read_sales(spark, base_dir))
 
 
@@ -367,6 +385,7 @@ WINDOW w AS (PARTITION BY product_id ORDER BY date),
 
 
 def chronological_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product's dates numbered in order, the first 80% marked train and the rest test."""
     dates = features.product_dates(read_sales(spark, base_dir))
     return features.chronological_split(dates, ["product_id"])
 
@@ -382,6 +401,7 @@ FROM (SELECT product_id, date, row_number() OVER (PARTITION BY product_id ORDER
 
 
 def expanding_folds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three expanding-window folds per product: a quarter-sized test block after all earlier dates."""
     dates = features.product_dates(read_sales(spark, base_dir))
     return features.expanding_folds(dates, ["product_id"]).select("product_id", "fold", "date", "role")
 
@@ -400,6 +420,7 @@ FROM f WHERE pos < n - (3 - fold) * t + t
 
 
 def future_frame(spark: SparkSession, base_dir: str, horizon: int = 30) -> DataFrame:
+    """Each product's next days with regressors held at their mean or last value."""
     return features.future_frame(read_sales(spark, base_dir), horizon)
 
 
@@ -422,6 +443,7 @@ FROM daily_sales WHERE product_id IS NOT NULL GROUP BY product_id)"""
 
 
 def standard_scale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-product features standardised over all products (population deviation)."""
     feats = scaling.product_features(read_sales(spark, base_dir))
     out = scaling.standard_scale(feats, {"revenue": "revenue_z", "quantity_sold": "quantity_z",
                                          "avg_stock": "stock_z", "avg_price": "price_z"})
@@ -442,6 +464,7 @@ FROM f, s
 
 
 def robust_scale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-product features scaled by median and interquartile range over all products."""
     feats = scaling.product_features(read_sales(spark, base_dir))
     out = scaling.robust_scale(feats, {"revenue": "revenue_r", "quantity_sold": "quantity_r",
                                        "avg_stock": "stock_r", "avg_price": "price_r"})
@@ -462,6 +485,7 @@ ROBUST_SCALE_SQL = _robust_sql()
 
 
 def minmax_scale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product's daily revenue mapped to 0..1 with the bounds kept for mapping back."""
     daily = _product_daily_revenue(spark, base_dir).withColumnRenamed("value", "revenue")
     return scaling.minmax_scale(daily, ["product_id"], "revenue").select(
         "product_id", "date", "revenue", "scaled", "lo", "hi")
@@ -480,6 +504,7 @@ def _naive(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product errors of a seven-day-lag naive revenue forecast."""
     return evaluation.regression_metrics(_naive(spark, base_dir), ["product_id"])
 
 
@@ -495,6 +520,7 @@ FROM {_NAIVE7} GROUP BY product_id
 
 
 def guarded_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product display-safe errors of the seven-day-lag naive revenue forecast."""
     return evaluation.guarded_metrics(_naive(spark, base_dir), ["product_id"])
 
 
@@ -509,6 +535,7 @@ FROM {_NAIVE7} GROUP BY product_id
 
 
 def accuracy_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product accuracy, clipped precision and normalised accuracy of the naive forecast."""
     return evaluation.accuracy_scores(_naive(spark, base_dir), ["product_id"])
 
 
@@ -524,10 +551,12 @@ FROM {_NAIVE7} GROUP BY product_id
 
 
 def residual_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product and day: actual, naive prediction, residual and signed percentage error."""
     return evaluation.residual_rows(_naive(spark, base_dir), ["product_id"])
 
 
 def residual_histogram(spark: SparkSession, base_dir: str, bins: int = 20) -> DataFrame:
+    """Per product, a 20-bin histogram of the naive forecast's residuals."""
     rows = evaluation.residual_rows(_naive(spark, base_dir), ["product_id"])
     return evaluation.residual_histogram(rows, ["product_id"], bins)
 
@@ -540,6 +569,7 @@ FROM {_NAIVE7}
 
 
 def baseline_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Errors of a seven-line moving-average baseline over all lines in file order, per measure."""
     out = evaluation.moving_average_baseline(read_sales(spark, base_dir), [])
     return out.select("measure", "n", "mae", "rmse", "mape")
 

@@ -37,11 +37,13 @@ def arima_backtest(spark: SparkSession, base_dir: str, measure: str = "revenue",
 
 
 def differencing_order(spark: SparkSession, base_dir: str, by_product: bool = True) -> DataFrame:
+    """Per product, the augmented Dickey-Fuller statistic and the chosen differencing order."""
     daily = sm.daily_totals(read_sales(spark, base_dir), "revenue", by_product)
     return sm.differencing_order(daily)
 
 
 def arima_order_search(spark: SparkSession, base_dir: str, by_product: bool = True) -> DataFrame:
+    """Per product, the least-AIC ARIMA (p, q) at its chosen differencing order."""
     daily = sm.daily_totals(read_sales(spark, base_dir), "revenue", by_product)
     return sm.arima_order_search(daily)
 
@@ -77,19 +79,23 @@ def _one_kind(spark: SparkSession, base_dir: str, kind: str, stock_flows: str =
 
 
 def product_sales_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product seasonal ARIMA of units sold on price, stock and reservations; in-sample errors."""
     return _one_kind(spark, base_dir, "sales")
 
 
 def product_inventory_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product seasonal ARIMA of stock on units sold, received and issued; in-sample errors."""
     return _one_kind(spark, base_dir, "inventory")
 
 
 def product_revenue_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product seasonal ARIMA of revenue on units sold and price; in-sample errors."""
     return _one_kind(spark, base_dir, "revenue")
 
 
 def product_horizon_forecast(spark: SparkSession, base_dir: str, forecast_type: str = "sales",
                              n_days: int = 30) -> DataFrame:
+    """Per product forecasts of the next days from its fitted model, regressors held at their last value."""
     daily = sm.product_daily_frame(read_sales(spark, base_dir))
     models = sm.fit_product_models(daily, [forecast_type], horizon=n_days)
     return sm.horizon_forecasts(models, n_days)
@@ -115,6 +121,7 @@ def reservations_forecast(spark: SparkSession, base_dir: str, horizon: int = 30)
 
 
 def reservations_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hold out the last 20% of days and score the reservations model on them."""
     out = trend.backtest_with_regressors(_panel(spark, base_dir), "reservations",
                                          ["avg_stock", "quantity_sold"])
     return out.select("n_train", "n_test", "status", "rmse", "precision")

@@ -45,6 +45,7 @@ FROM (SELECT DISTINCT date FROM daily_sales WHERE date IS NOT NULL)
 
 
 def divide_or_one(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per line, units sold over stock where a zero stock counts as one."""
     df = read_sales(spark, base_dir).select("source_file_id", "line_no", "quantity_sold",
                                             "stock_level")
     return filters.with_sales_stock_ratio(df)
@@ -59,6 +60,7 @@ FROM daily_sales
 
 def daily_series(spark: SparkSession, base_dir: str, measure: str = "revenue",
                  by_product: bool = True) -> DataFrame:
+    """Daily total of one measure, per product or for the whole data set."""
     return reports.daily_series(read_sales(spark, base_dir), measure, by_product) \
         .select("product_id", "date", "value")
 
@@ -70,6 +72,7 @@ FROM daily_sales WHERE date IS NOT NULL AND product_id IS NOT NULL GROUP BY prod
 
 
 def daily_panel(spark: SparkSession, base_dir: str, by_product: bool = True) -> DataFrame:
+    """Per day (and product): mean stock, summed units, reservations and revenue, row count."""
     return reports.daily_panel(read_sales(spark, base_dir), by_product)
 
 
@@ -82,6 +85,7 @@ FROM daily_sales WHERE date IS NOT NULL AND product_id IS NOT NULL GROUP BY prod
 
 
 def daily_inventory(spark: SparkSession, base_dir: str, product_id: str | None = None) -> DataFrame:
+    """Daily stock, units, reservations and turnover for the inventory chart."""
     return reports.daily_inventory(read_sales(spark, base_dir), product_id)
 
 
@@ -95,6 +99,7 @@ FROM (SELECT date, avg(stock_level) AS avg_stock, {_isum('quantity_sold')} AS qu
 
 
 def product_daily_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product and day: units sold over mean stock."""
     return reports.product_daily_turnover(read_sales(spark, base_dir))
 
 
@@ -108,6 +113,7 @@ FROM (SELECT date, product_id, {_isum('quantity_sold')} AS quantity_sold,
 
 
 def daily_price_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unweighted mean, lowest and highest price per day."""
     return reports.daily_price_band(read_sales(spark, base_dir))
 
 
@@ -119,6 +125,7 @@ FROM (SELECT date, CASE WHEN isfinite(price) THEN price END AS p FROM daily_sale
 
 
 def product_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product: display name and mean stock level."""
     return reports.product_stock(read_sales(spark, base_dir))
 
 
@@ -129,6 +136,7 @@ FROM daily_sales WHERE product_id IS NOT NULL GROUP BY product_id
 
 
 def product_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product totals with turnover ratio and revenue per unit."""
     return reports.product_comparison(read_sales(spark, base_dir))
 
 
@@ -145,6 +153,7 @@ FROM (SELECT product_id, {_FIRST_NAME} AS product_name, {_FIN_REV} AS revenue,
 
 
 def employee_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue, units and line count per employee."""
     return reports.employee_sales(read_sales(spark, base_dir))
 
 
@@ -156,6 +165,7 @@ FROM daily_sales WHERE employee_id IS NOT NULL GROUP BY employee_id
 
 
 def revenue_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines split into four revenue tiers at the exact revenue quartiles, with tier totals."""
     return reports.revenue_quartiles(read_sales(spark, base_dir), exact=True)
 
 
@@ -176,6 +186,7 @@ FROM tiers LEFT JOIN t ON tiers.tier = t.tier GROUP BY tiers.tier, upper_edge
 
 
 def inventory_optimization(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product stock mean and spread, totals, turnover and days of inventory."""
     return reports.inventory_optimization(read_sales(spark, base_dir))
 
 
@@ -191,6 +202,7 @@ FROM (SELECT product_id, avg(stock_level) AS avg_stock, stddev_samp(stock_level)
 
 
 def category_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category totals, mean stock and share of total revenue."""
     return reports.category_performance(read_sales(spark, base_dir))
 
 
@@ -205,6 +217,7 @@ FROM (SELECT category, {_FIN_REV} AS revenue, {_isum('quantity_sold')} AS quanti
 
 
 def monthly_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Percent change in revenue from the first to the last calendar month."""
     return reports.monthly_growth(read_sales(spark, base_dir))
 
 
@@ -221,6 +234,7 @@ FROM e JOIN m f ON f.month = fm JOIN m l ON l.month = lm
 
 
 def peak_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The year-month with the most revenue, labelled like 'March 2024'."""
     return reports.peak_month(read_sales(spark, base_dir))
 
 
@@ -233,6 +247,7 @@ ORDER BY revenue DESC, month ASC LIMIT 1
 
 
 def product_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct products with their display names."""
     return reports.product_list(read_sales(spark, base_dir))
 
 
@@ -243,6 +258,7 @@ FROM daily_sales WHERE product_id IS NOT NULL GROUP BY product_id
 
 
 def category_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct categories, sorted, for the filter menu."""
     return reports.category_list(read_sales(spark, base_dir))
 
 
@@ -252,6 +268,7 @@ SELECT DISTINCT category FROM daily_sales WHERE category IS NOT NULL ORDER BY ca
 
 
 def top_reserved_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten products with the most reservations."""
     return reports.top_reserved_products(read_sales(spark, base_dir))
 
 
@@ -266,6 +283,7 @@ ORDER BY rank LIMIT 10
 
 def kpi_summary(spark: SparkSession, base_dir: str, days: int | None = None,
                 category: str | None = None, product_id: str | None = None) -> DataFrame:
+    """Headline figures: total revenue, products, mean stock and total reservations."""
     df = filters.report_filter(read_sales(spark, base_dir), days, category, product_id)
     return reports.kpi_summary(df)
 
@@ -278,6 +296,7 @@ FROM daily_sales
 
 
 def top_product_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily mean price of the five products with the most revenue."""
     return reports.top_product_prices(read_sales(spark, base_dir))
 
 
@@ -294,6 +313,7 @@ WHERE date IS NOT NULL GROUP BY rank, s.product_id, date
 
 def dashboard_tables(spark: SparkSession, base_dir: str, days: int = 7,
                      category: str | None = None, product_id: str | None = None) -> DataFrame:
+    """The four dashboard tables for the last ``days`` days, from one aggregation."""
     df = filters.report_filter(read_sales(spark, base_dir), days, category, product_id)
     return reports.dashboard_tables(df)
 
@@ -352,6 +372,7 @@ WINDOW w7 AS (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
 
 def filter_trailing_days(spark: SparkSession, base_dir: str, label: str = "Last 30 days",
                          category: str | None = None) -> DataFrame:
+    """Lines of the last N days (from the whole data set's latest date), then a category."""
     df = read_sales(spark, base_dir).select(*REPORT_COLUMNS)
     return filters.filter_by_label(df, label, category)
 
@@ -366,6 +387,7 @@ WHERE date BETWEEN (SELECT max(date) FROM daily_sales) - 29 AND (SELECT max(date
 
 def filter_date_range(spark: SparkSession, base_dir: str,
                       text: str = "custom:2023-01-01,2023-03-31") -> DataFrame:
+    """Lines whose date lies in a range given as 'custom:start,end'."""
     df = read_sales(spark, base_dir).select(*REPORT_COLUMNS)
     return filters.filter_date_range(df, text=text)
 
@@ -379,6 +401,7 @@ FROM daily_sales WHERE date BETWEEN DATE '2023-01-01' AND DATE '2023-03-31'
 
 def filter_dimensions(spark: SparkSession, base_dir: str, category: str | None = "Pain Relief",
                       product_id: str | None = None) -> DataFrame:
+    """Lines of one category and/or one product (exact match)."""
     df = read_sales(spark, base_dir).select(*REPORT_COLUMNS)
     return filters.filter_dimensions(df, category, product_id)
 
@@ -391,6 +414,7 @@ FROM daily_sales WHERE category = 'Pain Relief'
 
 
 def unit_cost_margin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line with its unit cost (default 40% of price) and percentage margin."""
     df = read_sales(spark, base_dir).select("source_file_id", "line_no", "date", "product_id",
                                             "price", "unit_cost")
     return filters.with_unit_cost_margin(df)
@@ -404,6 +428,7 @@ FROM (SELECT *, coalesce(unit_cost, 0.4 * price) AS uc FROM daily_sales)
 
 
 def clean_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five measures with missing, non-finite and negative values set to 0."""
     df = read_sales(spark, base_dir).select("source_file_id", "line_no", "date", "product_id",
                                             "price", "stock_level", "quantity_sold",
                                             "reservations", "revenue")
@@ -422,6 +447,7 @@ FROM daily_sales
 
 
 def drop_incomplete(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines with every model input present and finite."""
     return filters.drop_incomplete(read_sales(spark, base_dir).select(*REPORT_COLUMNS))
 
 
