@@ -50,3 +50,20 @@ def test_baseline_is_exact_with_tiny_blocks_and_chunks(spark, sf01):
     lines = distinct_lines(read_sales(spark, sf01))
     out = evaluation.moving_average_baseline(lines, [], block_rows=97, chunk_rows=53)
     compare_with_sql(out.select("measure", "n", "mae", "rmse", "mape"), P.BASELINE_METRICS_SQL, sf01)
+
+
+def test_exact_percentiles_match_numpy_for_any_block_count(spark, sf01):
+    import numpy as np
+    from conftest import duck
+    from tillcast.operators.quantiles import exact_percentiles
+    from tillcast.sources.tables import read_sales
+    vals = duck(sf01).sql("""SELECT product_id, stock_level::DOUBLE AS x FROM daily_sales
+        WHERE product_id IS NOT NULL AND stock_level IS NOT NULL""").df()
+    sales = read_sales(spark, sf01).where("product_id IS NOT NULL")
+    for blocks in (3, 37):
+        got = {r["product_id"]: (r["lo"], r["mid"], r["hi"]) for r in exact_percentiles(
+            sales, ["product_id"], "stock_level", [0.05, 0.5, 0.95], ["lo", "mid", "hi"],
+            blocks=blocks).collect()}
+        for pid, grp in vals.groupby("product_id"):
+            want = np.quantile(grp.x.to_numpy(), [0.05, 0.5, 0.95])
+            assert np.allclose(got[pid], want, rtol=1e-12, atol=1e-9), (pid, got[pid], want)
