@@ -8,8 +8,10 @@ and some are indexed with each shingle left out in turn as well: such a segment
 only fails by two differences, so it counts twice.  A cost weighs how
 many rows the index gets against how often small segments meet by chance.
 
-Every match is then verified on the whole sets, and only links that join two
-components are passed on, so large groups of near copies stay small in rows.
+Matches then meet in groups.  A small bitmap of each set bounds from below how
+far two sets differ, which drops what has no near set in its group.  The
+rest is verified on the whole sets, and only links that join two components
+are passed on, so large groups of near copies stay small in rows.
 """
 
 from __future__ import annotations
@@ -26,9 +28,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: What a segment of at most one shingle costs, in index rows.
-CHANCE_COST = 100
+CHANCE_COST = 20
 #: Sets compared in one task; larger groups are dealt out in pairs of shards.
 SHARD = 2048
+#: Up to so many ids (8 MB) are sent to every executor; more are joined by a shuffle.
+FEW_IDS = 1_000_000
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
@@ -129,6 +133,25 @@ def signatures(shingles: np.ndarray, threshold: int) -> np.ndarray:
     return np.unique(np.concatenate(out)) if out else np.zeros(0, np.uint64)
 
 
+def parity(shingles: np.ndarray) -> bytes:
+    """A bitmap of which slots hold an odd number of shingles; two sets differ in as many at least as their bitmaps."""
+    bits = max(64, 1 << (2 * len(shingles)).bit_length())
+    return np.packbits(np.bincount(_mix(shingles, 1) % np.uint64(bits), minlength=bits) & 1).astype(np.uint8).tobytes()
+
+
+def with_near_set(bitmaps: list[bytes], sizes: np.ndarray, threshold: int) -> np.ndarray:
+    """Which sets may have a similar one among the others, by their bitmaps."""
+    width = min(map(len, bitmaps)) // 8
+    folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, width), axis=0) for b in bitmaps])
+    near = np.zeros(len(sizes), bool)
+    for at in range(0, len(sizes), 64):
+        rows = slice(at, at + 64)
+        apart = np.bitwise_count(folded[rows, None] ^ folded[None]).sum(-1, dtype=np.int64)
+        similar = apart * (100 + threshold) <= (sizes[rows, None] + sizes) * (100 - threshold)
+        near[rows] |= similar.sum(1) > 1  # each set is near itself
+    return near
+
+
 def _lists(parts: list[np.ndarray]) -> pa.ListArray:
     ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
     flat = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
@@ -136,23 +159,25 @@ def _lists(parts: list[np.ndarray]) -> pa.ListArray:
 
 
 def _index(docs: DataFrame, width: int, threshold: int) -> DataFrame:
-    """``doc_id``, the size and fingerprint of its set, and its index entries."""
+    """``doc_id``, the size, fingerprint and bitmap of its set, and its index entries."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, entries = [], [], []
+            sizes, prints, bitmaps, entries = [], [], [], []
             for text in batch["text"]:
                 shingles = shingle_set(text.as_py(), width)
                 sizes.append(len(shingles))
                 prints.append((_mix(shingles, 0).sum(), _mix(shingles, 3).sum()))
+                bitmaps.append(parity(shingles))
                 entries.append(signatures(shingles, threshold))
             marks = np.array(prints, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(marks[:, 0]), pa.array(marks[:, 1]), _lists(entries)],
-                ["doc_id", "n_shingles", "mark_a", "mark_b", "entries"])
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(marks[:, 0]), pa.array(marks[:, 1]),
+                 pa.array(bitmaps, pa.binary()), _lists(entries)],
+                ["doc_id", "n_shingles", "mark_a", "mark_b", "bitmap", "entries"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, mark_a long, mark_b long, entries array<long>")
+        describe, "doc_id long, n_shingles long, mark_a long, mark_b long, bitmap binary, entries array<long>")
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -189,22 +214,36 @@ def joining_links(ids: np.ndarray, sets: list[np.ndarray], threshold: int, first
     return links
 
 
-def _verified(candidates: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """``a, b``: links between members of each group, enough to connect what is connected."""
-    sized = (candidates.groupBy("center").agg(F.count("*").alias("n"))
+def _dealt(members: DataFrame, values: DataFrame) -> DataFrame:
+    """Members of each group with their values, so that any two meet in one part of at most two shards."""
+    sized = (members.groupBy("center").agg(F.count("*").alias("n"))
              .select("center", F.ceil(F.col("n") / SHARD).cast("int").alias("shards")))
     own = F.pmod(F.xxhash64("doc_id"), F.col("shards")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    dealt = (candidates.join(sized, "center").withColumn("own", own).withColumn("other", other)
-             .select("center", "doc_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-             .join(sets, "doc_id"))
+    return (members.join(sized, "center").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+            .select("center", "doc_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+            .join(values, "doc_id"))
+
+
+def _near_members(members: DataFrame, bitmaps: DataFrame, threshold: int) -> DataFrame:
+    """The members that may be similar to another one of their group."""
+
+    def near(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.loc[with_near_set(list(rows["bitmap"]), rows["n_shingles"].to_numpy(), threshold), ["center", "doc_id"]]
+
+    return (_dealt(members, bitmaps).groupBy("center", "low", "high").applyInPandas(near, "center long, doc_id long")
+            .distinct().checkpoint())
+
+
+def _verified(members: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """``a, b``: links between members of each group, enough to connect what is connected."""
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id", ignore_index=True)
         sets = [np.asarray(s).view(np.uint64) for s in rows["shingles"]]
         return pd.DataFrame(joining_links(rows["doc_id"].to_numpy(), sets, threshold, 0), columns=["a", "b"], dtype="int64")
 
-    return dealt.groupBy("center", "low", "high").applyInPandas(verify, "a long, b long").distinct()
+    return _dealt(members, sets).groupBy("center", "low", "high").applyInPandas(verify, "a long, b long").distinct()
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -243,20 +282,23 @@ def similar_groups(docs: DataFrame, width: int = 4, threshold: int = 85) -> Data
     marks = ["mark_a", "mark_b", "n_shingles"]
     usable = index.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     classes = usable.groupBy(*marks).agg(F.min("doc_id").alias("class_id"))
-    singles = usable.join(classes, marks).where("doc_id = class_id").select("doc_id", "entries")
+    singles = usable.join(classes, marks).where("doc_id = class_id")
     entries = singles.select("doc_id", F.explode("entries").alias("entry"))
     center = F.first("doc_id").over(Window.partitionBy("entry").orderBy("doc_id"))
     members = (entries.withColumn("center", center).where("center <> doc_id").select("center", "doc_id").distinct()
                .checkpoint())
-    candidates = members.union(members.select("center", F.col("center").alias("doc_id")).distinct())
-    wanted = candidates.select("doc_id").distinct()
+    members = members.union(members.select("center", F.col("center").alias("doc_id")).distinct())
+    bitmaps = singles.select("doc_id", "n_shingles", "bitmap").distinct()
+    members = _near_members(members, bitmaps, threshold)
+    wanted = members.select("doc_id").distinct()
+    wanted = F.broadcast(wanted) if wanted.count() <= FEW_IDS else wanted
     texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi")
              .dropDuplicates(["doc_id", "text"]))
     classed = usable.join(classes, marks).select("doc_id", "class_id")
     several = (classed.groupBy("doc_id").agg(F.min("class_id").alias("b"), F.max("class_id").alias("last"))
                .where("b <> last"))  # ids whose rows differ in their shingles
     same_id = classed.join(several, "doc_id").select(F.col("class_id").alias("a"), "b")
-    roots = connected(_verified(candidates, _sets(texts, width), threshold).union(same_id))
+    roots = connected(_verified(members, _sets(texts, width), threshold).union(same_id))
     found = classes.join(roots, F.col("class_id") == F.col("node"), "left") \
         .select(*marks, F.coalesce("root", "class_id").alias("component_id"))
     return (index.join(found, marks, "left")
