@@ -9,9 +9,9 @@ blocks, and each block gets only the entries that occur in it.
 
 from __future__ import annotations
 
-import functools
 import math
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 
 DEPTH = 4
 #: Text of one block, and of one step within it, in bytes.
-BLOCK, STEP = 16 << 20, 4 << 20
+BLOCK, STEP = 12 << 20, 2 << 20
 #: Follows each text; no UTF-8 text holds this byte.
 END = b"\xff"
-END_TOKEN = xxhash.xxh3_64_intdigest(b" end") - (1 << 63)
 #: Distinct n-grams times 256 up to which a table finds them faster than sorting.
 TABLE = 1 << 26
 
@@ -36,10 +35,9 @@ def distinct_grams(data: np.ndarray, length: int = DEPTH + 1) -> tuple[np.ndarra
         pairs = ids[:-1].astype(np.int64) << 8
         pairs |= data[n:]
         if len(keys) << 8 <= TABLE:
-            seen = np.zeros(len(keys) << 8, bool)
-            seen[pairs] = True
-            found = np.flatnonzero(seen)
-            place = np.zeros(len(seen), np.int32)
+            place = np.zeros(len(keys) << 8, np.int32)
+            place[pairs] = 1
+            found = np.flatnonzero(place)
             place[found] = np.arange(len(found))
             ids = place[pairs]
         else:
@@ -139,13 +137,12 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
 
-@functools.lru_cache(maxsize=300_000)
-def _token(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word) - (1 << 63)
+def _words(text: bytes) -> list[bytes]:
+    return [*text.lower().split(), END]
 
 
-def _tokens(text: bytes) -> list[int]:
-    return [*map(_token, text.lower().split()), END_TOKEN]
+def _hashes(words: Iterable[bytes], n: int) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, n).view(np.int64)
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -162,13 +159,12 @@ def score(docs: DataFrame) -> DataFrame:
     blocks = docs.select("doc_id", "text", "train", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(size // BLOCK + 1)).alias("block"))
 
     def ask_words(rows: pd.DataFrame) -> pd.DataFrame:
-        parts = []
-        for train, texts in rows.groupby("train")["text"]:
-            for at in range(0, len(texts), 1000):
-                keys, n = np.unique(np.array([w for t in texts.iloc[at:at + 1000] for w in _tokens(_bytes(t))], np.int64), return_counts=True)
-                parts.append(pd.DataFrame({"key": keys, "n": n * int(train)}))
-        asked = pd.concat(parts).groupby("key", as_index=False)["n"].sum()
-        return asked.assign(block=rows["block"].iloc[0])[["block", "key", "n"]]
+        seen, trained = Counter(), Counter()
+        for text, train in zip(rows["text"], rows["train"]):
+            (trained if train else seen).update(_words(_bytes(text)))
+        seen = [w for w in seen if w not in trained]
+        n = np.concatenate([np.fromiter(trained.values(), np.int64, len(trained)), np.zeros(len(seen), np.int64)])
+        return pd.DataFrame({"block": rows["block"].iloc[0], "key": _hashes((*trained, *seen), len(n)), "n": n})
 
     def ask_grams(rows: pd.DataFrame) -> pd.DataFrame:
         grams = gram_counts([_bytes(t) for t in rows["text"]], rows["train"].to_numpy(bool))["gram"]
@@ -195,9 +191,11 @@ def score(docs: DataFrame) -> DataFrame:
             each = log_p[at][ids]
             bounds = np.stack([starts, starts + lengths], 1).ravel()
             scores.append(np.add.reduceat(np.append(each, 0.0), bounds)[::2])
-            tokens = [_tokens(t) for t in texts[first:last]]
+            tokens = [_words(t) for t in texts[first:last]]
             sizes = np.array([len(t) for t in tokens])
-            seen = counts[np.searchsorted(known, np.fromiter((w for t in tokens for w in t), np.int64, sizes.sum()))]
+            places = {w: i for i, w in enumerate(dict.fromkeys(w for t in tokens for w in t))}
+            own = counts[np.searchsorted(known, _hashes(places, len(places)))]
+            seen = own[np.fromiter((places[w] for t in tokens for w in t), np.int64, sizes.sum())]
             begins = np.concatenate([[0], np.cumsum(sizes)[:-1]])
             base.append(np.add.reduceat(np.log10(seen + 1), begins))
             n_known.append(np.add.reduceat((seen > 0).astype(np.int64), begins))
