@@ -23,8 +23,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MARK = "▁"
+_NONE = float("-inf")
 #: Remembered segments per worker; the memory starts anew beyond it.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 
 class PieceCodec:
@@ -54,8 +55,10 @@ class PieceCodec:
                 self.ids[piece], self.scores[piece] = i, lib.get_score(i)
                 self.pieces.append(piece.replace(MARK, " ").encode())
         self.chars = {c for c in self.ids if len(c) == 1}
+        self.inner = {piece[i:i + 2] for piece in self.ids for i in range(len(piece) - 1)}
+        self.reached = {piece for piece in self.ids if self.merge(piece) == [piece]}
         self.automaton = ahocorasick.Automaton()
-        for piece in self.ids:
+        for piece in self.reached:
             self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
         if any(MARK in piece.lstrip(MARK) for piece in self.ids):
@@ -68,14 +71,16 @@ class PieceCodec:
 
     def merge(self, text: str) -> list[str]:
         """Join the best-scored adjacent pair, the leftmost of equals, until none is a piece."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(scores)
-            if best == -np.inf:
-                break
-            at = scores.index(best)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        parts, score = list(text), self.scores.get
+        pairs = [score(a + b, _NONE) for a, b in zip(parts, parts[1:])]
+        while pairs and (best := max(pairs)) != _NONE:
+            at = pairs.index(best)
+            parts[at] += parts.pop(at + 1)
+            del pairs[at]
+            if at < len(pairs):
+                pairs[at] = score(parts[at] + parts[at + 1], _NONE)
+            if at:
+                pairs[at - 1] = score(parts[at - 1] + parts[at], _NONE)
         return parts
 
     def _border_holds(self, left: str, right: str) -> bool:
@@ -89,24 +94,28 @@ class PieceCodec:
 
     def _known_run(self, text: str) -> list[str]:
         """Pieces of a text whose characters are all in the vocabulary."""
-        if text in self.ids and self.merge(text) == [text]:
+        if text in self.reached:
             return [text]
+        longest = [text[last - length + 1:last + 1] for last, length in self.automaton.iter_long(text)]
+        if all(map(self._border_holds, longest, longest[1:])):  # no step back is needed
+            return longest
         starts: list[list[int]] = [[] for _ in text]
-        for last, length in self.automaton.iter(text):
+        for last, length in self.automaton.iter(text):  # shorter pieces of a start come first
             starts[last - length + 1].append(length)
-        for lengths in starts:
-            lengths.sort()
+        starts.append([])
         taken: list[str] = []
-        left = [list(starts[0])]  # the lengths still to try at each open position
-        at, failed = 0, 0
-        while at < len(text):
-            while left[-1]:
-                length = left[-1].pop()
-                piece = text[at:at + length]
-                if not failed >> (at + length) & 1 and (not taken or self._border_holds(taken[-1], piece)):
+        left = [len(starts[0])]  # how many lengths are still to try at each open position
+        at, failed, end = 0, 0, len(text)
+        while at < end:
+            lengths, before = starts[at], taken[-1] if taken else None
+            for i in range(left[-1] - 1, -1, -1):
+                after = at + lengths[i]
+                piece = text[at:after]
+                if not failed >> after & 1 and (before is None or self._border_holds(before, piece)):
+                    left[-1] = i
                     taken.append(piece)
-                    at += length
-                    left.append(list(starts[at]) if at < len(text) else [])
+                    at = after
+                    left.append(len(starts[at]))
                     break
             else:
                 if not taken:
@@ -116,22 +125,25 @@ class PieceCodec:
                 at -= len(taken.pop())
         return taken
 
+    def _atom(self, text: str) -> tuple[int, ...]:
+        """The ids of a stretch that no piece reaches beyond."""
+        ids = self.segments.get(text)
+        if ids is None:
+            known = self.chars.issuperset(text)
+            ids = self.segments[text] = (tuple([self.ids[p] for p in self._known_run(text)]) if known else
+                                         tuple([self.byte_ids[b] for b in text.encode("utf-8", "replace")]))
+        return ids
+
     def _segment(self, text: str) -> tuple[int, ...]:
+        """The ids of a text, cut wherever no piece holds the two characters that meet."""
+        cuts = [i for i in range(1, len(text)) if text[i - 1:i + 1] not in self.inner]
+        if not cuts:
+            return self._atom(text)
+        return tuple([i for a, b in zip([0, *cuts], [*cuts, len(text)]) for i in self._atom(text[a:b])])
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of a text and the end id."""
         out: list[int] = []
-        run = ""
-        for c in text if not self.chars.issuperset(text) else ():
-            if c in self.chars:
-                run += c
-                continue
-            out += [self.ids[p] for p in self._known_run(run)] if run else []
-            out += [self.byte_ids[b] for b in c.encode("utf-8", "replace")]
-            run = ""
-        run = run if out else text
-        return tuple(out + [self.ids[p] for p in self._known_run(run)]) if run else tuple(out)
-
-    def encode(self, text: str, out: array | None = None) -> array:
-        """Append the ids of a text and the end id to ``out``."""
-        out = array("i") if out is None else out
         if text:
             known = self.segments
             for segment in self.split(MARK + text.replace(" ", MARK)):
@@ -140,7 +152,7 @@ class PieceCodec:
                     if len(known) > REMEMBERED:
                         known.clear()
                     ids = known[segment] = self._segment(segment)
-                out.extend(ids)
+                out += ids
         out.append(self.end_id)
         return out
 
@@ -188,7 +200,7 @@ def encode_ids(text: Column, model: bytes) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         codec, flat, ends = _codec(model), array("i"), [0]
         for text in texts:
-            codec.encode(text.as_py() or "", flat)
+            flat.extend(array("i", codec.encode(text.as_py() or "")))
             ends.append(len(flat))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
 
