@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHANNELS, STEP, FILTERS, REACH = 8, 8, 32, 32
+#: Training steps at least, however few the texts.
+LEAST_STEPS = 400
 #: Bytes that go through the filters at once.
 CHUNK = 1 << 21
 
@@ -108,6 +110,7 @@ def fit(texts: list[str], labels: list[int], epochs: int = 12, batch: int = 64,
     truth = np.asarray(labels, np.float32)
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in net.parameters()]
     step, half = 0, STEP * CHANNELS
+    epochs = max(epochs, -(-LEAST_STEPS * batch // len(raw)))
     for epoch in range(epochs):
         order = rng.permutation(len(raw))
         for rows in (order[i:i + batch] for i in range(0, len(order), batch)):

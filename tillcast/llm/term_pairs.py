@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 SLOTS = 1 << 20
 STEMS = (4, 5)
+#: Training steps at least, however few the texts.
+LEAST_STEPS = 400
 _TERM = re.compile(r"[^\W\d_]+")
 
 
@@ -90,6 +92,7 @@ def fit(texts: list[str], labels: list[int], least: int = 5, sure: float = 10.83
         return model
     rows = [np.searchsorted(slots, f[np.isin(f, slots, assume_unique=True)]) for f in found]
     step = 0
+    epochs = max(epochs, -(-LEAST_STEPS * batch // len(rows)))
     state = [np.zeros_like(x) for x in (model.weights, model.weights, model.vectors, model.vectors)]
     for epoch in range(epochs):
         order = rng.permutation(len(rows))
