@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 CHANCE_COST = 20
 #: Sets compared in one task; larger groups are dealt out in pairs of shards.
 SHARD = 2048
-#: Up to so many ids (8 MB) are sent to every executor; more are joined by a shuffle.
-FEW_IDS = 1_000_000
+#: Up to so many ids (16 MB) are sent to every executor; more are joined by a shuffle.
+FEW_IDS = 2_000_000
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
@@ -158,26 +158,40 @@ def _lists(parts: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
 
 
-def _index(docs: DataFrame, width: int, threshold: int) -> DataFrame:
-    """``doc_id``, the size, fingerprint and bitmap of its set, and its index entries."""
+def _index(docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id``, and the size, fingerprint and bitmap of its set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, bitmaps, entries = [], [], [], []
+            sizes, prints, bitmaps = [], [], []
             for text in batch["text"]:
                 shingles = shingle_set(text.as_py(), width)
                 sizes.append(len(shingles))
                 prints.append((_mix(shingles, 0).sum(), _mix(shingles, 3).sum()))
                 bitmaps.append(parity(shingles))
-                entries.append(signatures(shingles, threshold))
             marks = np.array(prints, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(marks[:, 0]), pa.array(marks[:, 1]),
-                 pa.array(bitmaps, pa.binary()), _lists(entries)],
-                ["doc_id", "n_shingles", "mark_a", "mark_b", "bitmap", "entries"])
+                 pa.array(bitmaps, pa.binary())], ["doc_id", "n_shingles", "mark_a", "mark_b", "bitmap"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, mark_a long, mark_b long, bitmap binary, entries array<long>")
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, mark_a long, mark_b long, bitmap binary")
+
+
+def _entries(docs: DataFrame, width: int, threshold: int) -> DataFrame:
+    """``doc_id, entry``: what each document adds to the index; rows repeated in a batch add it once."""
+
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {(i.as_py(), t.as_py()) for i, t in zip(batch["doc_id"], batch["text"])}
+            lists = _lists([signatures(shingle_set(text, width), threshold) for _, text in found])
+            yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in found], pa.int64()), lists], ["doc_id", "entries"])
+
+    return docs.mapInArrow(enter, "doc_id long, entries array<long>").select("doc_id", F.explode("entries").alias("entry"))
+
+
+def _sent(ids: DataFrame) -> DataFrame:
+    """Ids for a join: sent to every executor if they are few, else shuffled."""
+    return F.broadcast(ids) if ids.count() <= FEW_IDS else ids
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -278,23 +292,22 @@ def similar_groups(docs: DataFrame, width: int = 4, threshold: int = 85) -> Data
     nothing.  Rows of one id are one document if their shingles agree, and
     linked in any case.
     """
-    index = _index(docs, width, threshold).checkpoint()
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    index = _index(docs, width).checkpoint()
     marks = ["mark_a", "mark_b", "n_shingles"]
     usable = index.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     classes = usable.groupBy(*marks).agg(F.min("doc_id").alias("class_id"))
-    singles = usable.join(classes, marks).where("doc_id = class_id")
-    entries = singles.select("doc_id", F.explode("entries").alias("entry"))
+    classed = usable.select("doc_id", *marks).join(classes, marks).select("doc_id", "class_id").distinct().checkpoint()
+    # one document stands for all with the same shingles
+    copies = classed.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("class_id")).alias("own")).where("NOT own").select("doc_id")
+    single = docs.where("doc_id IS NOT NULL").join(_sent(copies), "doc_id", "left_anti")
     center = F.first("doc_id").over(Window.partitionBy("entry").orderBy("doc_id"))
-    members = (entries.withColumn("center", center).where("center <> doc_id").select("center", "doc_id").distinct()
-               .checkpoint())
+    members = (_entries(single, width, threshold).withColumn("center", center).where("center <> doc_id")
+               .select("center", "doc_id").distinct().checkpoint())
     members = members.union(members.select("center", F.col("center").alias("doc_id")).distinct())
-    bitmaps = singles.select("doc_id", "n_shingles", "bitmap").distinct()
+    bitmaps = usable.select("doc_id", "n_shingles", "bitmap").join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
     members = _near_members(members, bitmaps, threshold)
-    wanted = members.select("doc_id").distinct()
-    wanted = F.broadcast(wanted) if wanted.count() <= FEW_IDS else wanted
-    texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi")
-             .dropDuplicates(["doc_id", "text"]))
-    classed = usable.join(classes, marks).select("doc_id", "class_id")
+    texts = docs.join(_sent(members.select("doc_id").distinct()), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     several = (classed.groupBy("doc_id").agg(F.min("class_id").alias("b"), F.max("class_id").alias("last"))
                .where("b <> last"))  # ids whose rows differ in their shingles
     same_id = classed.join(several, "doc_id").select(F.col("class_id").alias("a"), "b")
