@@ -113,8 +113,24 @@ def _residuals(w: np.ndarray, ar: np.ndarray, ma: np.ndarray, start: int) -> np.
     return np.asarray(e)
 
 
+def _invertible(partials: np.ndarray) -> np.ndarray:
+    """Moving-average coefficients whose polynomial is invertible as a whole.
+
+    Any partial autocorrelations within 1 give one, and every invertible
+    polynomial has them (Monahan, 1984).
+    """
+    out = np.zeros(0)
+    for r in partials:
+        out = np.append(out + r * out[::-1], r)
+    return out
+
+
 def _unpack(theta: np.ndarray, o: Order, n_beta: int, with_const: bool):
-    arma = BOUND * np.tanh(theta[:o.n_arma])
+    """Coefficients from free parameters: autoregressive ones as they are, moving averages invertible."""
+    arma = theta[:o.n_arma].copy()
+    seasonal = o.p + o.q + o.sp
+    for part in (slice(o.p, o.p + o.q), slice(seasonal, seasonal + o.sq)):
+        arma[part] = _invertible(BOUND * np.tanh(arma[part]))
     beta = theta[o.n_arma:o.n_arma + n_beta]
     const = theta[-1] if with_const else 0.0
     return arma, beta, const
@@ -196,8 +212,8 @@ def fit(y: np.ndarray, o: Order, exog: np.ndarray | None = None, max_iter: int =
     aic = n_eff * math.log(max(sse, 1e-300) / n_eff) + 2 * (k + 1)
     ar, ma = _polys(o, arma)
     target = w - const - (z @ beta if n_beta else 0.0)
-    full_e = _residuals(target, ar, ma, start)
-    return Fit(True, o, beta, arma, const, sigma2, sse, n_eff, aic, full_e, start)
+    # From the first differenced row on, with zeros before it, so that each has a prediction.
+    return Fit(True, o, beta, arma, const, sigma2, sse, n_eff, aic, _residuals(target, ar, ma, 0), 0)
 
 
 def _level_polys(f: Fit) -> tuple[np.ndarray, np.ndarray]:
@@ -220,7 +236,6 @@ def one_step_predictions(y: np.ndarray, f: Fit) -> np.ndarray:
     idx = np.arange(first, first + len(e))
     idx = idx[idx < len(y)]
     pred[idx] = y[idx] - e[:len(idx)]
-    pred[f.order.lost:first] = y[f.order.lost:first]
     return pred
 
 

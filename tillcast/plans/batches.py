@@ -334,11 +334,10 @@ CSV_OPTIONS = {"header": "true", "nanValue": "NaN", "positiveInf": "Infinity",
 def export_rows(df: DataFrame, path: str) -> None:
     """Write one CSV file with a header, rows in date order.
 
-    A global sort followed by ``coalesce(1)`` concatenates the sorted ranges in
-    order; the output is a filtered report, so a single writer task is bounded
-    by the filter window, not by the table.
+    One task sorts and writes them: the export is a filtered report, bounded by
+    its filter window and not by the table.
     """
-    df.orderBy("date").coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.repartition(1).sortWithinPartitions("date").write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -416,27 +415,17 @@ def approx_revenue_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.revenue_quartiles(read_sales(spark, base_dir), exact=False)
 
 
-def approx_distinct_products(spark: SparkSession, base_dir: str, rsd: float = 0.01,
-                             exact_below: int = 5000) -> DataFrame:
-    """Distinct products per category and month: HyperLogLog++ for large groups, exact for small.
+def approx_distinct_products(spark: SparkSession, base_dir: str, log_entries: int = 14) -> DataFrame:
+    """Distinct products per category and month by theta sketches.
 
-    A sketch with ``rsd`` relative standard deviation keeps memory fixed per
-    group, but a single hash collision is already a large relative error on a
-    group of a few products.  Groups whose estimate is under ``exact_below``
-    are therefore recounted exactly from their distinct (group, product)
-    pairs, which are at most ``exact_below`` per group.
+    A sketch is exact up to about ``2 ** log_entries`` products and keeps its
+    memory fixed beyond that, with a relative error of about 1%.
     """
     df = read_sales(spark, base_dir).where(
         F.col("date").isNotNull() & F.col("category").isNotNull() & F.col("product_id").isNotNull())
-    df = df.select("category", F.trunc("date", "month").alias("month"), "product_id")
-    est = df.groupBy("category", "month").agg(
-        F.approx_count_distinct("product_id", rsd).cast("bigint").alias("approx"),
-        F.count(F.lit(1)).cast("bigint").alias("rows"))
-    small = est.where(F.col("approx") < exact_below).select("category", "month")
-    exact = (df.join(small, ["category", "month"], "left_semi").distinct()
-             .groupBy("category", "month").agg(F.count(F.lit(1)).cast("bigint").alias("exact")))
-    out = est.join(exact, ["category", "month"], "left")
-    return out.select("category", "month", F.coalesce("exact", "approx").alias("products"), "rows")
+    return (df.groupBy("category", F.trunc("date", "month").alias("month")).agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("product_id", log_entries)).cast("bigint").alias("products"),
+        F.count(F.lit(1)).cast("bigint").alias("rows")))
 
 
 def approx_winsorize_bounds(spark: SparkSession, base_dir: str, accuracy: int = 10000,

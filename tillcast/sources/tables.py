@@ -6,6 +6,8 @@ append-only list of status rows; a file's current status is on its latest row.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,15 +87,26 @@ def bind_by_name(df: DataFrame, schema: T.StructType = SALES_SCHEMA) -> DataFram
     return df.select(*cols)
 
 
-def read_sales_csv(spark: SparkSession, paths, file_id_col: str | None = None) -> DataFrame:
+def read_sales_csv(spark: SparkSession, paths) -> DataFrame:
     """Read uploaded CSV files: header row, every field as text, then bind by name.
 
-    Reading as text first and casting by name means an explicit schema can
-    never silently swap reordered columns.
+    Each file is bound by its own header, so files may order their columns
+    differently; one that lacks a required column is rejected wherever it
+    comes.  One job finds the headers, and each distinct header is one read.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(paths)
-    validate_columns(raw)
-    return bind_by_name(raw)
+    start = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), "value",
+        F.monotonically_increasing_id().alias("row")).where("block = 0")
+    headers: dict[str, list[str]] = {}
+    for r in start.groupBy("path").agg(F.min_by("value", "row").alias("header")).orderBy("path").collect():
+        headers.setdefault(r["header"], []).append(r["path"])
+    reads = []
+    for files in headers.values():
+        raw = spark.read.option("header", True).option("inferSchema", False).csv(files)
+        reads.append(bind_by_name(validate_columns(raw)))
+    if not reads:
+        raise ValueError("sales input is empty")
+    return functools.reduce(DataFrame.unionByName, reads)
 
 
 def split_quarantine(df: DataFrame) -> tuple[DataFrame, DataFrame]:
