@@ -54,3 +54,12 @@ def test_export_is_in_date_order(spark, tmp_path):
     [file] = [p for p in (tmp_path / "out").iterdir() if p.name.startswith("part-")]
     lines = file.read_text().split()[1:]
     assert len(lines) == 500 and lines == sorted(lines)
+
+
+def test_product_reports_reduce_lines_by_hashing(spark, sf001):
+    from tillcast.operators import reports
+    from tillcast.sources.tables import read_sales
+    for report in (reports.product_list, reports.product_stock, reports.product_comparison, reports.top_reserved_products):
+        plan = report(read_sales(spark, sf001))._jdf.queryExecution().sparkPlan().toString()
+        lowest = [line for line in plan.splitlines() if "Aggregate" in line][-1]
+        assert "HashAggregate" in lowest, plan

@@ -12,7 +12,7 @@ never summed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import (
@@ -76,19 +76,34 @@ def daily_price_band(df: DataFrame) -> DataFrame:
                  F.max(p).alias("max_price")))
 
 
+def _by_name(df: DataFrame) -> DataFrame:
+    """Totals per product and name, with the name's earliest date.
+
+    Lines shrink here by hash aggregation; picking a product's first name,
+    which needs a sort, then runs over the few names left.
+    """
+    return (df.where(F.col("product_id").isNotNull()).groupBy("product_id", "product_name")
+            .agg(F.min("date").alias("date"), sum_finite("revenue").alias("revenue"),
+                 sum_or_zero("quantity_sold").alias("quantity_sold"),
+                 sum_or_zero("reservations").alias("reservations"),
+                 F.sum("stock_level").alias("_stock"), F.count("stock_level").alias("_stock_rows")))
+
+
+def _mean_stock() -> Column:
+    return F.try_divide(F.sum("_stock").cast("double"), F.sum("_stock_rows")).alias("avg_stock")
+
+
 def product_stock(df: DataFrame) -> DataFrame:
     """Per product: display name (earliest date) and mean stock."""
-    return (df.where(F.col("product_id").isNotNull()).groupBy("product_id")
-            .agg(first_name().alias("product_name"), F.avg("stock_level").alias("avg_stock")))
+    return _by_name(df).groupBy("product_id").agg(first_name().alias("product_name"), _mean_stock())
 
 
 def product_comparison(df: DataFrame) -> DataFrame:
-    return (df.where(F.col("product_id").isNotNull()).groupBy("product_id")
+    return (_by_name(df).groupBy("product_id")
             .agg(first_name().alias("product_name"),
                  sum_finite("revenue").alias("revenue"),
-                 sum_or_zero("quantity_sold").alias("quantity_sold"),
-                 sum_or_zero("reservations").alias("reservations"),
-                 F.avg("stock_level").alias("avg_stock"))
+                 F.sum("quantity_sold").alias("quantity_sold"),
+                 F.sum("reservations").alias("reservations"), _mean_stock())
             .withColumn("turnover_ratio", div_or_one("quantity_sold", "avg_stock"))
             .withColumn("revenue_per_unit", div_or_one("revenue", "quantity_sold")))
 
@@ -217,8 +232,7 @@ def peak_month(df: DataFrame) -> DataFrame:
 
 
 def product_list(df: DataFrame) -> DataFrame:
-    return (df.where(F.col("product_id").isNotNull()).groupBy("product_id")
-            .agg(first_name().alias("product_name")))
+    return _by_name(df).groupBy("product_id").agg(first_name().alias("product_name"))
 
 
 def category_list(df: DataFrame) -> DataFrame:
@@ -229,9 +243,8 @@ def category_list(df: DataFrame) -> DataFrame:
 
 def top_reserved_products(df: DataFrame, k: int = 10) -> DataFrame:
     """The k products with the most reservations; a top-k report, so the limit is the feature."""
-    per = (df.where(F.col("product_id").isNotNull()).groupBy("product_id")
-           .agg(first_name().alias("product_name"),
-                sum_or_zero("reservations").alias("reservations")))
+    per = _by_name(df).groupBy("product_id").agg(first_name().alias("product_name"),
+                                                 F.sum("reservations").alias("reservations"))
     top = per.orderBy(F.col("reservations").desc(), F.col("product_id").asc()).limit(k)
     w = Window.orderBy(F.col("reservations").desc(), F.col("product_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"),
