@@ -23,29 +23,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.llm.word_hashes import mix, word_hashes
+
 #: What a segment of at most one shingle costs, in index rows.
 CHANCE_COST = 20
 #: Sets compared in one task; larger groups are dealt out in pairs of shards.
 SHARD = 2048
 #: Up to so many ids (16 MB) are sent to every executor; more are joined by a shuffle.
 FEW_IDS = 2_000_000
-_ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
-
-
-def _mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
-    x = (x + _ODD[seed]) * _ODD[1]
-    x ^= x >> np.uint64(32)
-    x *= _ODD[3]
-    return x ^ (x >> np.uint64(29))
-
-
-@functools.lru_cache(maxsize=300_000)
-def _word(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word)
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
@@ -54,14 +42,13 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     A to Z count as lower case; a text of fewer words is one n-gram, and one
     without words has none.
     """
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(_word, words), np.uint64, len(words))
-    n = min(width, len(words))
-    joined = np.full(len(words) - n + 1, n, np.uint64)
+    hashes = word_hashes(text or "")
+    if not len(hashes):
+        return hashes
+    n = min(width, len(hashes))
+    joined = np.full(len(hashes) - n + 1, n, np.uint64)
     for i in range(n):
-        joined = _mix(joined ^ hashes[i:len(words) - n + 1 + i])
+        joined = mix(joined ^ hashes[i:len(hashes) - n + 1 + i])
     return np.unique(joined)
 
 
@@ -109,7 +96,7 @@ def signatures(shingles: np.ndarray, threshold: int) -> np.ndarray:
     if not len(shingles):
         return np.zeros(0, np.uint64)
     own, out = _band(len(shingles), threshold), []
-    mixed = _mix(shingles, 2)
+    mixed = mix(shingles, 2)
     for band in (own, own + 1):
         count, double, slack = plan(band, threshold)
         if not count or len(shingles) * 100 < threshold * band_range(band, threshold)[0]:
@@ -129,14 +116,14 @@ def signatures(shingles: np.ndarray, threshold: int) -> np.ndarray:
         values, places = np.concatenate(values), np.concatenate(places)
         if spare:
             values, places = values[values != 0], places[values != 0]
-        out.append(_mix(values ^ _mix(places.astype(np.uint64) + np.uint64(band << 32), 2)))
+        out.append(mix(values ^ mix(places.astype(np.uint64) + np.uint64(band << 32), 2)))
     return np.unique(np.concatenate(out)) if out else np.zeros(0, np.uint64)
 
 
 def parity(shingles: np.ndarray) -> bytes:
     """A bitmap of which slots hold an odd number of shingles; two sets differ in as many at least as their bitmaps."""
     bits = max(64, 1 << (2 * len(shingles)).bit_length())
-    return np.packbits(np.bincount(_mix(shingles, 1) % np.uint64(bits), minlength=bits) & 1).astype(np.uint8).tobytes()
+    return np.packbits(np.bincount(mix(shingles, 1) % np.uint64(bits), minlength=bits) & 1).astype(np.uint8).tobytes()
 
 
 def with_near_set(bitmaps: list[bytes], sizes: np.ndarray, threshold: int) -> np.ndarray:
@@ -167,7 +154,7 @@ def _index(docs: DataFrame, width: int) -> DataFrame:
             for text in batch["text"]:
                 shingles = shingle_set(text.as_py(), width)
                 sizes.append(len(shingles))
-                prints.append((_mix(shingles, 0).sum(), _mix(shingles, 3).sum()))
+                prints.append((mix(shingles, 0).sum(), mix(shingles, 3).sum()))
                 bitmaps.append(parity(shingles))
             marks = np.array(prints, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
