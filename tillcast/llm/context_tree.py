@@ -10,15 +10,15 @@ blocks, and each block gets only the entries that occur in it.
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.llm.word_hashes import word_hashes
+
 DEPTH = 4
 #: Text of one block, and of one step within it, in bytes.
 BLOCK, STEP = 12 << 20, 2 << 20
@@ -137,12 +137,9 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
 
-def _words(text: bytes) -> list[bytes]:
-    return [*text.lower().split(), END]
-
-
-def _hashes(words: Iterable[bytes], n: int) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, n).view(np.int64)
+def _words(text: str | None) -> np.ndarray:
+    """Hashes of a text's lower-case words, and 0 for its end."""
+    return np.append(word_hashes(text or ""), np.uint64(0)).view(np.int64)
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -159,12 +156,10 @@ def score(docs: DataFrame) -> DataFrame:
     blocks = docs.select("doc_id", "text", "train", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(size // BLOCK + 1)).alias("block"))
 
     def ask_words(rows: pd.DataFrame) -> pd.DataFrame:
-        seen, trained = Counter(), Counter()
-        for text, train in zip(rows["text"], rows["train"]):
-            (trained if train else seen).update(_words(_bytes(text)))
-        seen = [w for w in seen if w not in trained]
-        n = np.concatenate([np.fromiter(trained.values(), np.int64, len(trained)), np.zeros(len(seen), np.int64)])
-        return pd.DataFrame({"block": rows["block"].iloc[0], "key": _hashes((*trained, *seen), len(n)), "n": n})
+        tokens = [_words(t) for t in rows["text"]]
+        keys, places = np.unique(np.concatenate(tokens), return_inverse=True)
+        trained = np.repeat(rows["train"].to_numpy(bool), [len(t) for t in tokens])
+        return pd.DataFrame({"block": rows["block"].iloc[0], "key": keys, "n": np.bincount(places[trained], minlength=len(keys))})
 
     def ask_grams(rows: pd.DataFrame) -> pd.DataFrame:
         grams = gram_counts([_bytes(t) for t in rows["text"]], rows["train"].to_numpy(bool))["gram"]
@@ -191,11 +186,9 @@ def score(docs: DataFrame) -> DataFrame:
             each = log_p[at][ids]
             bounds = np.stack([starts, starts + lengths], 1).ravel()
             scores.append(np.add.reduceat(np.append(each, 0.0), bounds)[::2])
-            tokens = [_words(t) for t in texts[first:last]]
+            tokens = [_words(t) for t in rows["text"].iloc[first:last]]
             sizes = np.array([len(t) for t in tokens])
-            places = {w: i for i, w in enumerate(dict.fromkeys(w for t in tokens for w in t))}
-            own = counts[np.searchsorted(known, _hashes(places, len(places)))]
-            seen = own[np.fromiter((places[w] for t in tokens for w in t), np.int64, sizes.sum())]
+            seen = counts[np.searchsorted(known, np.concatenate(tokens))]
             begins = np.concatenate([[0], np.cumsum(sizes)[:-1]])
             base.append(np.add.reduceat(np.log10(seen + 1), begins))
             n_known.append(np.add.reduceat((seen > 0).astype(np.int64), begins))
