@@ -428,13 +428,11 @@ def approx_distinct_products(spark: SparkSession, base_dir: str, log_entries: in
         F.count(F.lit(1)).cast("bigint").alias("rows")))
 
 
-def approx_winsorize_bounds(spark: SparkSession, base_dir: str, accuracy: int = 10000,
-                            exact_below: int = 100_000) -> DataFrame:
+def approx_winsorize_bounds(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
     """Per product and measure, 5th and 95th percentile clipping bounds with bounded memory.
 
-    Groups with more than ``exact_below`` values use ``percentile_approx``
-    (rank error at most n / accuracy); smaller groups use exact interpolated
-    percentiles, whose memory is bounded by the group size.
+    One sketch per group gives its values at every thousandth of its ranks; the
+    bounds are interpolated between the two values next to their rank.
     """
     lines = distinct_lines(read_sales(spark, base_dir).where(
         F.col("date").isNotNull() & F.col("product_id").isNotNull()))
@@ -442,14 +440,19 @@ def approx_winsorize_bounds(spark: SparkSession, base_dir: str, accuracy: int =
         F.struct(F.lit(m).alias("measure"),
                  clean_measure(m, integer=m in INTEGER_MEASURES).cast("double").alias("x"))
         for m in MEASURES])).alias("m")).select("product_id", "m.measure", "m.x")
-    sizes = long.groupBy("product_id", "measure").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-    tagged = long.join(sizes, ["product_id", "measure"])
-    small = (tagged.where(F.col("n") <= exact_below).groupBy("product_id", "measure", "n")
-             .agg(F.percentile("x", [0.05, 0.95]).alias("b")))
-    large = (tagged.where(F.col("n") > exact_below).groupBy("product_id", "measure", "n")
-             .agg(F.percentile_approx("x", [0.05, 0.95], accuracy).alias("b")))
-    return small.unionByName(large).select(
-        "product_id", "measure", "n", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
+    sketched = long.groupBy("product_id", "measure").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.percentile_approx("x", [i / 1000 for i in range(1001)], accuracy).alias("grid"))
+
+    def value(place: F.Column) -> F.Column:
+        return F.get("grid", F.round((place + 0.5) / F.col("n") * 1000).cast("int"))
+
+    def bound(q: float) -> F.Column:
+        at = F.lit(q) * (F.col("n") - 1)
+        low = value(F.floor(at))
+        return low + (at - F.floor(at)) * (value(F.ceil(at)) - low)
+
+    return sketched.select("product_id", "measure", "n", bound(0.05).alias("lo"), bound(0.95).alias("hi"))
 
 
 def store_metrics(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
