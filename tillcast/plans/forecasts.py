@@ -7,15 +7,21 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import reports, trend
 from tillcast.operators import series_models as sm
+from tillcast.plans.ingest import RESERVATION_MODEL, REVENUE_MODEL
 from tillcast.session import new_work_dir
+from tillcast.sources import stores
 from tillcast.sources.tables import read_sales
 
 
 def revenue_forecast(spark: SparkSession, base_dir: str, by_product: bool = False,
-                     horizon: int = 30) -> DataFrame:
-    """Daily revenue 30 days ahead with SARIMA (2,1,2)(1,1,1,7), calendar gaps mean-filled."""
+                     horizon: int = 30, store_path: str | None = None) -> DataFrame:
+    """Daily revenue 30 days ahead with SARIMA (2,1,2)(1,1,1,7), calendar gaps mean-filled.
+
+    The forecasts are saved to the store at ``store_path``, or to a fresh one.
+    """
     daily = sm.daily_totals(read_sales(spark, base_dir), "revenue", by_product)
-    out = sm.forecast_series(daily, sm.REVENUE_ORDER, horizon, min_dates=30, fill_calendar=True)
+    out = sm.forecast_series(daily, sm.REVENUE_ORDER, horizon, min_dates=30, fill_calendar=True).checkpoint()
+    stores.save_forecasts(out, store_path or new_work_dir(spark, "forecasts"), "revenue", REVENUE_MODEL)
     return out.select("product_id", "step", "date", F.col("forecast").alias("forecasted_revenue"),
                       F.col("lower").alias("confidence_lower"),
                       F.col("upper").alias("confidence_upper"), "status")
@@ -112,10 +118,15 @@ def _panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.daily_panel(read_sales(spark, base_dir), by_product=False)
 
 
-def reservations_forecast(spark: SparkSession, base_dir: str, horizon: int = 30) -> DataFrame:
-    """Daily reservations 30 days ahead: trend, weekly and yearly terms, stock and sales regressors."""
+def reservations_forecast(spark: SparkSession, base_dir: str, horizon: int = 30,
+                          store_path: str | None = None) -> DataFrame:
+    """Daily reservations 30 days ahead: trend, weekly and yearly terms, stock and sales regressors.
+
+    The forecasts are saved to the store at ``store_path``, or to a fresh one.
+    """
     out = trend.forecast_with_regressors(_panel(spark, base_dir), "reservations",
-                                         ["avg_stock", "quantity_sold"], horizon)
+                                         ["avg_stock", "quantity_sold"], horizon).checkpoint()
+    stores.save_forecasts(out, store_path or new_work_dir(spark, "forecasts"), "reservation", RESERVATION_MODEL)
     return out.select("step", "date", F.col("forecast").alias("forecasted_reservations"),
                       "lower", "upper")
 

@@ -80,6 +80,32 @@ def write_partitions(df: DataFrame, path: str, partition_col: str = "source_file
      .partitionBy(partition_col).parquet(path))
 
 
+def save_forecasts(df: DataFrame, path: str, forecast_type: str, model_version: str) -> None:
+    """Add forecasts over all files to a forecast store, replacing earlier ones over all files.
+
+    ``df`` has product_id, date, forecast, lower and upper; rows without a
+    forecast are not stored.  The file id is null, as no single file gave them.
+    """
+    kind = F.lit(forecast_type)
+    rows = df.where(F.col("forecast").isNotNull()).select(
+        id_from("product_id", kind, "date").alias("forecast_id"), F.lit(None).cast("bigint").alias("source_file_id"),
+        "product_id", kind.alias("forecast_type"), F.col("date").alias("forecast_date"),
+        F.col("forecast").alias("forecast_value"), F.col("lower").alias("confidence_lower"),
+        F.col("upper").alias("confidence_upper"), F.lit(model_version).alias("model_version"),
+        F.current_timestamp().alias("created_at"))
+    write_partitions(rows, path, spread_col="forecast_id")
+
+
+def save_predictions(df: DataFrame, path: str) -> None:
+    """Add stock predictions over all files, with their three reorder figures, to a prediction store."""
+    product = F.lit("ALL")
+    rows = df.select(
+        id_from(product, "date").alias("prediction_id"), F.lit(None).cast("bigint").alias("source_file_id"),
+        product.alias("product_id"), F.col("date").alias("prediction_date"), "forecasted_stock", "days_to_zero",
+        "reorder_point", "optimal_order_qty", F.current_timestamp().alias("created_at"))
+    write_partitions(rows, path)
+
+
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned store back with its columns in schema order."""
     df = spark.read.schema(schema).parquet(path)
