@@ -14,7 +14,7 @@ import pytest
 from tillcast.session import build_session
 
 TABLES = ("daily_sales", "upload_log", "product_forecast", "inventory_prediction",
-          "model_metric", "saved_models")
+          "model_metric", "saved_models", "saved_tree", "reorder_lead_time", "stream_totals_log")
 
 
 def data_root() -> str:
