@@ -137,13 +137,13 @@ def _unpack(theta: np.ndarray, o: Order, n_beta: int, with_const: bool):
 
 
 def fit(y: np.ndarray, o: Order, exog: np.ndarray | None = None, max_iter: int = 50,
-        with_const: bool | None = None, condition: int | None = None,
+        with_const: bool | None = None, condition: int = 0,
         tol: float = 1e-7) -> Fit:
     """Fit SARIMA(p,d,q)(P,D,Q,s) with optional regressors by conditional least squares.
 
-    ``condition`` is the number of differenced rows the sum of squares is
-    conditioned on (default: the AR order); candidates compared by AIC must
-    share it so that they are scored on a common sample.  Iteration stops
+    The sum of squares leaves out the first ``condition`` differenced rows.
+    Values before the first row count as zero, so short series can be fitted
+    and candidates compared by AIC are scored on a common sample.  Iteration stops
     after ``max_iter`` steps or when a step improves the sum of squares by
     less than ``tol`` relative to it.
     """
@@ -154,9 +154,8 @@ def fit(y: np.ndarray, o: Order, exog: np.ndarray | None = None, max_iter: int =
     w = _difference(y, o)
     z = None if exog is None else np.column_stack(
         [_difference(np.asarray(exog[:, j], dtype=float), o) for j in range(n_beta)])
-    start = o.p + o.sp * o.s if condition is None else max(condition, o.p + o.sp * o.s)
     k = o.n_arma + n_beta + (1 if with_const else 0)
-    if len(w) - start < k + 2 or not np.all(np.isfinite(w)):
+    if len(w) - condition < k + 2 or not np.all(np.isfinite(w)):
         return Fit(False, o, message="series too short or not finite")
     theta = np.zeros(k)
     if n_beta:
@@ -172,7 +171,7 @@ def fit(y: np.ndarray, o: Order, exog: np.ndarray | None = None, max_iter: int =
         target = w - const
         if n_beta:
             target = target - z @ beta
-        return _residuals(target, ar, ma, start)
+        return _residuals(target, ar, ma, condition)
 
     e = resid(theta)
     sse = float(e @ e)

@@ -7,6 +7,8 @@ that one scan.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,33 +44,24 @@ def analytics_tables(sales: DataFrame, days: int | None = 30, category: str | No
     }
 
 
-def _figures(name: str, df: DataFrame, numeric: list[str], text: list[str] = ()) -> DataFrame:
-    cols = [F.struct(F.lit(c).alias("figure"), F.col(c).cast("double").alias("value"),
-                     F.lit(None).cast("string").alias("text")) for c in numeric]
-    cols += [F.struct(F.lit(c).alias("figure"), F.lit(None).cast("double").alias("value"),
-                      F.col(c).cast("string").alias("text")) for c in text]
-    return df.select(F.lit(name).alias("section"), F.explode(F.array(*cols)).alias("f")) \
-        .select("section", "f.figure", "f.value", "f.text")
+def _long(name: str, table: DataFrame) -> DataFrame:
+    """A table as one row for each of its figures: numbers in ``value``, words in ``text``."""
+    item = next((c for c in ("product_id", "employee_id") if c in table.columns), None)
+    figures = [F.struct(F.lit(c).alias("figure"), (F.lit(None) if t == "string" else F.col(c)).cast("double").alias("value"),
+                        (F.col(c) if t == "string" else F.lit(None)).cast("string").alias("text"))
+               for c, t in table.dtypes if c not in ("date", item)]
+    return table.select(F.lit(name).alias("section"),
+                        (F.col("date") if "date" in table.columns else F.lit(None)).cast("date").alias("date"),
+                        (F.col(item) if item else F.lit(None)).cast("string").alias("item"),
+                        F.explode(F.array(*figures)).alias("_f")).select("section", "date", "item", "_f.*")
 
 
 def analytics_report(spark: SparkSession, base_dir: str, days: int | None = 30,
                      category: str | None = None, product_id: str | None = None) -> DataFrame:
-    """The page's headline figures as (section, figure, value, text) rows."""
-    t = analytics_tables(read_sales(spark, base_dir), days, category, product_id)
-    parts = [
-        _figures("revenue_backtest", t["revenue_backtest"], ["n_train", "n_test", "mape", "r2", "rmse"],
-                 ["status"]),
-        _figures("inventory_backtest", t["inventory_backtest"], ["n_train", "n_test", "mae", "accuracy"]),
-        _figures("reservation_backtest", t["reservation_backtest"],
-                 ["n_train", "n_test", "rmse", "precision"], ["status"]),
-        _figures("sales_metrics", t["sales_metrics"], ["growth_rate", "seasonality"], ["peak_month"]),
-        _figures("price_metrics", t["price_metrics"], ["volatility", "margin_trend"]),
-        _figures("series", t["revenue_series"].agg(F.count(F.lit(1)).alias("revenue_days"),
-                                                   F.sum("revenue").alias("revenue_total")),
-                 ["revenue_days", "revenue_total"]),
-        _figures("top_reserved", t["top_reserved"].where("rank = 1"), ["reservations"], ["product_id"]),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every table of the page as (section, date, item, figure, value, text) rows.
+
+    ``item`` is the product or seller of a row.  A backtest on too few days
+    has a status or NULL errors.
+    """
+    tables = analytics_tables(read_sales(spark, base_dir), days, category, product_id)
+    return functools.reduce(DataFrame.unionByName, [_long(name, table) for name, table in tables.items()])
