@@ -115,6 +115,21 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert rows[2] == (None, 0) and rows[3] == ("", 0)
 
 
+def test_pseudonyms_of_neighbouring_values(spark):
+    # all values are made up for this test
+    card, phone, host = "4111 1111 1111 1111", "+1 (826) 555-4081", "190.137.223.204"
+    local, other, abroad = "555-123-4567", "555-987-6543", "+44 20 7946 0958"
+    iban, day = "ES91 2100 0418 4502 0005 1332", "1984-02-29"
+    alone = [card, phone, host, local, other, abroad, iban, day, "jo.doe7@mail.example.com"]
+    rows = [[v] for v in alone] + [[a, b] for a in alone for b in alone] + [["1234", card], [card, "12/25"], [card, "123", phone]]
+    docs = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "id long, text string")
+    got = {r["id"]: r["p"] for r in docs.select("id", pseudonyms.pseudonymise(F.col("text"), "k").alias("p")).collect()}
+    new = {v: got[i]["text"] for i, v in enumerate(alone)}
+    assert all(v != new[v] for v in alone)
+    for i, row in enumerate(rows):
+        assert got[i] == (" ".join(new.get(v, v) for v in row), sum(v in new for v in row)), row
+
+
 def test_number_permutation_is_one_to_one(spark):
     got = spark.range(30).select(pseudonyms.permute_number(F.col("id"), "k", "t", 5, 6).alias("x")).collect()
     assert sorted(r["x"] for r in got) == list(range(30))

@@ -25,17 +25,40 @@ from pyspark.sql import functions as F
 ROUNDS = 10
 _DAYS = (250, 292)  # 73,000 days as two digits of a mixed radix
 _SECRET = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key)["']?[ \t]*[=:][ \t]*["']?"""
+_ISO_DATE = r"\d{4}-\d{2}-\d{2}(?!\d)"
+_LOCAL_PHONE = r"(?:\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d)"
+#: Card numbers in their own groups: 4-4-4-4 with up to 3 more, 4-6-5, 4-6-4 or in one piece.
+_CARDS = (r"\d{4}([ \-])\d{4}\1\d{4}\1\d{4}(?!\d)", r"\d{4}([ \-])\d{4}\1\d{4}\1\d{4}\1\d{1,3}(?!\d)",
+          r"\d{4}([ \-])\d{6}\1\d{4,5}(?!\d)", r"\d{13,19}(?!\d)")
+#: A space within a phone or card; no date, local phone or (for the second) card follows it.
+_GAP = r" (?!" + _ISO_DATE + "|" + _LOCAL_PHONE + r"|\d{13,19}(?!\d))"
+_SPACE = _GAP + r"(?!\d{4}[ \-]\d{4}[ \-]\d{4}[ \-]\d{4}(?!\d)|\d{4}[ \-]\d{6}[ \-]\d{4,5}(?!\d))"
+#: Cards in other groups: all digits that follow each other, or 16 of them.
+_LOOSE_CARDS = tuple(r"\d(?:(?:" + _SPACE + r"|-)?\d){" + n + r"}(?!\d)" for n in ("12,18", "15"))
+#: North American numbers have 3-3-4 digits; in others no group follows a space once hyphens have begun.
+_PHONE = (r"(?:\+1[ \-]?(?:\(\d{3}\)|\d{3})[ \-]?\d{3}[ \-]?\d{4}(?!\d)|" + _LOCAL_PHONE + r"|\+\d{1,3}[ \-]?(?:\(\d{1,4}\)|\d{1,4})"
+          r"(?:(?:(?:" + _GAP + r")?\d{2,4}){1,3}(?:-\d{2,4}){1,3}|(?:(?:" + _GAP + r")?\d{2,4}){2}(?:(?:" + _SPACE + r")?\d{2,4}){0,2}"
+          r"|(?:-\d{2,4}){2,4})(?!\d))")
+#: Countries by the length of their account numbers.
+_IBANS = {15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+          22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+          26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+          30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
 FORMS = {
     "secret": _SECRET + r"[A-Za-z0-9+/_\-]{8,}",
     "email": r"[A-Za-z0-9._%+\-]++@(?:[A-Za-z0-9\-]+\.)+[A-Za-z]{2,}",
-    "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "date": r"(?:\d{4}-\d{2}-\d{2}|\d{2}([./])\d{2}\1\d{4})(?!\d)",
+    "iban": "(?:" + "|".join(rf"(?:{c})\d{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in _IBANS.items()) + ")(?![A-Za-z0-9])",
+    "date": r"(?:\d{4}-\d{2}-\d{2}|\d{2}[.]\d{2}[.]\d{4}|\d{2}/\d{2}/\d{4})(?!\d)",
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "card": r"\d(?:[ \-]?\d){12,18}(?!\d)",
-    "phone": r"(?:\+\d{1,3}[ \-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ \-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d)",
 }
+_GROUP = r"(?:\+?\d++|\(\d{1,4}\))"
+#: Digit groups in a row, 6 digits at least: one or more dates, phones and cards, or none.
+NUMBERS = (r"(?=(?:[ ()+\-]{0,3}\d){6})" + _GROUP + r"(?:(?:-| (?!" + "|".join(FORMS[k] for k in ("email", "date", "ip")) + "))?"
+           + _GROUP + ")*+")
 #: A value starts where no word or number is under way.
-ANY = r"(?<![A-Za-z0-9.%+\-])(?:" + "|".join(FORMS.values()) + ")"
+ANY = r"(?<![A-Za-z0-9.%+\-])(?:" + "|".join([*FORMS.values(), NUMBERS]) + ")"
+#: No date, phone or card is longer.
+_LONGEST = 48
 
 
 def _draw(key: str, kind: str, turn: Column, other: Column) -> Column:
@@ -164,13 +187,46 @@ def _email(found: Column, key: str) -> Column:
     return F.concat(permute_text(name, key, "email"), F.substr(found, F.length(name) + 1))
 
 
+def _first_number(ahead: Column) -> Column:
+    """The date, phone or card that ``ahead`` starts with, or an empty text."""
+    forms = (_ISO_DATE, _PHONE, *_CARDS, *_LOOSE_CARDS)
+
+    def valid(x: Column) -> Column:
+        return (F.when(x == "", False).when(x.rlike("^(?:" + _ISO_DATE + ")$"), F.try_to_timestamp(x, F.lit("yyyy-MM-dd")).isNotNull())
+                .when(x.rlike("^(?:" + _PHONE + ")$"), True).otherwise(luhn_sum(F.regexp_replace(x, "[^0-9]", "")) % 10 == 0))
+
+    found = F.filter(F.array(*(F.regexp_extract(ahead, "^(?:" + form + ")", 0) for form in forms)), valid)
+    return F.coalesce(F.get(found, F.lit(0)), F.lit(""))
+
+
+def _parts(found: Column) -> Column:
+    """A match cut into its values and what stands between them.
+
+    Among digit groups a value may start after each space that no value before
+    it covers, so one that fails its check hides none of the next.
+    """
+    groups = F.regexp_extract_all(found, F.lit("[^ ]+ ?"), F.lit(0))
+    ahead = F.regexp_extract_all(found, F.lit("(?<![^ ])(?=([^ ].{0,%d}))" % _LONGEST), F.lit(1))
+    firsts = F.zip_with(groups, ahead, lambda group, x: F.struct(group.alias("group"), _first_number(x).alias("value")))
+
+    def add(s: Column, x: Column) -> Column:
+        value = F.when(s["covered"] > 0, "").otherwise(x["value"])
+        covered = F.greatest(s["covered"], F.length(value))
+        return F.struct(F.greatest(covered - F.length(x["group"]), F.lit(0)).alias("covered"),
+                        F.concat(s["cut"], F.lit("|"), value, F.lit("|"), F.substr(x["group"], covered + 1)).alias("cut"))
+
+    cut = F.aggregate(firsts, F.struct(F.lit(0).alias("covered"), F.lit("").alias("cut")), add, lambda s: F.split(s["cut"], "[|]"))
+    return F.when(found.rlike("^(?:" + NUMBERS + ")$"), cut).otherwise(F.array(found))
+
+
 def _exchanged(found: Column, key: str) -> Column:
-    """The pseudonym of one match; null where the value is no valid one of its form."""
+    """The pseudonym of one value; null where it is no valid one of its form."""
     ways = {"secret": _after(_SECRET, "secret"), "email": _email, "iban": _iban, "date": _date, "ip": _ip,
             "card": _card, "phone": _after(r"\+\d{1,3}(?=[ (\-])", "phone")}
+    forms = FORMS | {"card": r"\d(?:[ \-]?\d){12,18}", "phone": _PHONE}
     out = F.lit(None).cast("string")
     for kind, way in reversed(ways.items()):
-        out = F.when(found.rlike("^(?:" + FORMS[kind] + ")$"), way(found, key)).otherwise(out)
+        out = F.when(found.rlike("^(?:" + forms[kind] + ")$"), way(found, key)).otherwise(out)
     return out
 
 
@@ -182,13 +238,13 @@ def pseudonymise(text: Column, key: str) -> Column:
     """
     pattern = F.lit(ANY)
     found = F.regexp_extract_all(text, pattern, F.lit(0))
-    pairs = F.transform(found, lambda x: F.struct(x.alias("old"), _exchanged(x, key).alias("new")))
+    pairs = F.transform(found, lambda x: F.transform(_parts(x), lambda part: F.struct(part.alias("old"), _exchanged(part, key).alias("new"))))
     gaps = F.split(text, ANY, -1)
 
     def joined(pairs: Column) -> Column:
-        values = F.concat(F.transform(pairs, lambda p: F.coalesce(p["new"], p["old"])), F.array(F.lit("")))
-        return F.struct(F.array_join(F.zip_with(gaps, values, lambda gap, value: F.concat(gap, value)), "").alias("text"),
-                        F.size(F.filter(pairs, lambda p: p["new"].isNotNull())).cast("long").alias("n_values"))
+        values = F.transform(pairs, lambda parts: F.array_join(F.transform(parts, lambda p: F.coalesce(p["new"], p["old"])), ""))
+        return F.struct(F.array_join(F.zip_with(gaps, F.concat(values, F.array(F.lit(""))), lambda gap, value: F.concat(gap, value)), "").alias("text"),
+                        F.size(F.filter(F.flatten(pairs), lambda p: p["new"].isNotNull())).cast("long").alias("n_values"))
 
     changed = F.element_at(F.transform(F.array(pairs), joined), 1)
     return F.when(text.rlike(ANY), changed).otherwise(F.struct(text.alias("text"), F.lit(0).cast("long").alias("n_values")))
