@@ -164,6 +164,13 @@ def test_classifiers_tell_held_out_texts(module):
     assert module.probabilities(module.fit([], []), [b"" if module is byte_network else ""])[0] == 0.5
 
 
+def test_pairs_tell_where_single_terms_do_not():
+    texts = [prose(i, 30) + " clown" * (i % 2) + " nurses" * (i // 2 % 2) for i in range(1600)]
+    labels = [i % 2 ^ i // 2 % 2 for i in range(1600)]
+    model = term_pairs.fit(texts[:1200], labels[:1200])
+    assert ((term_pairs.probabilities(model, texts[1200:]) >= 0.5) == np.array(labels[1200:])).mean() > 0.95
+
+
 def test_languages_by_profile(spark):
     rows = [("en", "the cat and the other thing with that"), ("fr", "le chat et les autres choses avec cela"), (None, "x"), ("en", None)]
     profiles = rank_profiles.pack_profiles(rank_profiles.learn_profiles(spark.createDataFrame(rows, "lang string, text string")))

@@ -69,21 +69,24 @@ def _association(hits: np.ndarray, total: np.ndarray, positives: int, n: int) ->
 
 
 def fit(texts: list[str], labels: list[int], least: int = 5, sure: float = 10.83, size: int = 4, epochs: int = 30,
-        batch: int = 128, rate: float = 0.05, decay: float = 1e-3, seed: int = 11) -> TermPairs:
+        batch: int = 128, rate: float = 0.05, decay: float = 1e-3, doubt: float = 3e-2, seed: int = 11) -> TermPairs:
     """Train by Adam on log loss.
 
-    Terms in fewer than ``least`` texts have no weight, nor have those whose
-    presence goes with the label no more than chance explains (a statistic
-    under ``sure``, 1 in 1,000): thousands of them would drown the others' pairs.
+    Terms in fewer than ``least`` texts have no weight.  Those whose presence
+    goes with the label no more than chance explains (a statistic under
+    ``sure``, 1 in 1,000) may still matter in pairs; they decay by ``doubt``
+    instead of ``decay``, as thousands of them would drown the others' pairs.
     """
     rng = np.random.default_rng(seed)
     found = [term_slots(t) for t in texts]
     truth = np.asarray(labels, float)
-    slots = np.zeros(0, np.int32)
+    slots, calm = np.zeros(0, np.int32), np.zeros(1)
     if 0 < truth.sum() < len(truth):
         slots, at, counts = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
         hits = np.bincount(at, np.repeat(truth, [len(f) for f in found]))
-        slots = slots[(counts >= least) & (_association(hits, counts, int(truth.sum()), len(truth)) >= sure)]
+        known = counts >= least
+        told = _association(hits, counts, int(truth.sum()), len(truth)) >= sure
+        slots, calm = slots[known], np.append(np.where(told, decay, doubt)[known], 0)
     empty = len(slots)
     model = TermPairs(slots, np.zeros(empty + 1), rng.normal(0, 0.01, (empty + 1, size)), 0.0)
     model.vectors[empty] = 0
@@ -105,9 +108,9 @@ def fit(texts: list[str], labels: list[int], least: int = 5, sure: float = 10.83
             owner = np.repeat(np.arange(len(picked)), np.diff(np.append(starts, len(columns))))
             pull = error[owner]
             to_vectors = pull[:, None] * (sums[owner] - model.vectors[columns])
-            slopes = [np.bincount(columns, pull, empty + 1) + decay * model.weights,
+            slopes = [np.bincount(columns, pull, empty + 1) + calm * model.weights,
                       np.stack([np.bincount(columns, to_vectors[:, k], empty + 1) for k in range(size)], 1)
-                      + decay * model.vectors]
+                      + calm[:, None] * model.vectors]
             for p, g, m, v in zip((model.weights, model.vectors), slopes, state[::2], state[1::2]):
                 g[empty] = 0
                 m += 0.1 * (g - m)
