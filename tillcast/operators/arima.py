@@ -93,59 +93,81 @@ def _polys(o: Order, arma: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.convolve(ar, sar), np.convolve(ma, sma)
 
 
-def _residuals(w: np.ndarray, ar: np.ndarray, ma: np.ndarray, start: int) -> np.ndarray:
-    """Conditional residuals e_t = ar(B) w_t - sum_j ma_j e_(t-j) for t >= start."""
-    n = len(w)
-    if n <= start:
-        return np.zeros(0)
-    u = np.convolve(w, ar)[start:n]
-    lags = [(j, float(c)) for j, c in enumerate(ma) if j > 0 and c != 0.0]
-    if not lags:
-        return u
-    e = [0.0] * len(u)
-    uu = u.tolist()
-    for t in range(len(uu)):
-        v = uu[t]
-        for j, c in lags:
-            if t >= j:
-                v -= c * e[t - j]
-        e[t] = v
-    return np.asarray(e)
+def _multiply(u: np.ndarray, coefs: np.ndarray, lag: int) -> np.ndarray:
+    """Each row of ``u`` times its own polynomial in ``B ** lag``, zeros before the first column."""
+    out = u.copy()
+    for k in range(1, coefs.shape[1]):
+        if k * lag < u.shape[1]:
+            out[:, k * lag:] += coefs[:, k, None] * u[:, :-k * lag]
+    return out
+
+
+def _divide(u: np.ndarray, coefs: np.ndarray, lag: int) -> np.ndarray:
+    """Each row of ``u`` divided by its own invertible polynomial in ``B ** lag``.
+
+    ``1 / c(B)`` is ``c(-B) / (c(B) c(-B))``, and that denominator has even
+    powers only.  So the lag doubles with each step, and a few steps on whole arrays
+    replace a loop over all dates.
+    """
+    width = coefs.shape[1]
+    signs = (-1.0) ** np.arange(width)
+    while lag < u.shape[1] and np.max(np.abs(coefs[:, 1:]), initial=0.0) > 1e-17:
+        turned, squared = coefs * signs, np.zeros((len(coefs), 2 * width - 1))
+        for k in range(width):
+            squared[:, k:k + width] += coefs[:, k, None] * turned
+        u, coefs, lag = _multiply(u, turned, lag), squared[:, ::2], 2 * lag
+    return u
+
+
+def _residuals(w: np.ndarray, o: Order, arma: np.ndarray, start: int) -> np.ndarray:
+    """One-step errors for t >= start of differenced series ``w``, each row with its own ``arma``.
+
+    Values before the first one count as zero, and so do errors before ``start``.
+    """
+    phi, theta, sphi, stheta = np.split(arma, np.cumsum([o.p, o.q, o.sp]), axis=1)
+    one = np.ones((len(arma), 1))
+    u = _multiply(_multiply(w, np.hstack([one, -phi]), 1), np.hstack([one, -sphi]), o.s)[:, start:]
+    return _divide(_divide(u, np.hstack([one, theta]), 1), np.hstack([one, stheta]), o.s)
 
 
 def _invertible(partials: np.ndarray) -> np.ndarray:
-    """Moving-average coefficients whose polynomial is invertible as a whole.
+    """Moving-average coefficients, along the last axis, whose polynomial is invertible as a whole.
 
     Any partial autocorrelations within 1 give one, and every invertible
     polynomial has them (Monahan, 1984).
     """
-    out = np.zeros(0)
-    for r in partials:
-        out = np.append(out + r * out[::-1], r)
+    out = partials[..., :0]
+    for k in range(partials.shape[-1]):
+        r = partials[..., k:k + 1]
+        out = np.concatenate([out + r * out[..., ::-1], r], axis=-1)
     return out
 
 
 def _unpack(theta: np.ndarray, o: Order, n_beta: int, with_const: bool):
-    """Coefficients from free parameters: autoregressive ones as they are, moving averages invertible."""
-    arma = theta[:o.n_arma].copy()
+    """Coefficients from rows of free parameters: autoregressive ones as they are, moving averages invertible."""
+    arma = theta[:, :o.n_arma].copy()
     seasonal = o.p + o.q + o.sp
     for part in (slice(o.p, o.p + o.q), slice(seasonal, seasonal + o.sq)):
-        arma[part] = _invertible(BOUND * np.tanh(arma[part]))
-    beta = theta[o.n_arma:o.n_arma + n_beta]
-    const = theta[-1] if with_const else 0.0
-    return arma, beta, const
+        arma[:, part] = _invertible(BOUND * np.tanh(arma[:, part]))
+    beta = theta[:, o.n_arma:o.n_arma + n_beta]
+    return arma, beta, theta[:, -1:] if with_const else np.zeros((len(theta), 1))
 
 
-def fit(y: np.ndarray, o: Order, exog: np.ndarray | None = None, max_iter: int = 50,
+#: Steps after which a fit that has not settled counts as failed.
+GIVE_UP = 1000
+
+
+def fit(y: np.ndarray, o: Order, exog: np.ndarray | None = None, max_iter: int | None = None,
         with_const: bool | None = None, condition: int = 0,
         tol: float = 1e-7) -> Fit:
     """Fit SARIMA(p,d,q)(P,D,Q,s) with optional regressors by conditional least squares.
 
     The sum of squares leaves out the first ``condition`` differenced rows.
     Values before the first row count as zero, so short series can be fitted
-    and candidates compared by AIC are scored on a common sample.  Iteration stops
-    after ``max_iter`` steps or when a step improves the sum of squares by
-    less than ``tol`` relative to it.
+    and candidates compared by AIC are scored on a common sample.  The fit settles
+    when a step improves the sum of squares by less than ``tol`` relative to it.
+    With ``max_iter`` it may also stop after as many steps; without, one that
+    does not settle has failed.
     """
     y = np.asarray(y, dtype=float)
     n_beta = 0 if exog is None else exog.shape[1]
@@ -165,23 +187,17 @@ def fit(y: np.ndarray, o: Order, exog: np.ndarray | None = None, max_iter: int =
     elif with_const:
         theta[-1] = float(np.mean(w))
 
-    def resid(th):
-        arma, beta, const = _unpack(th, o, n_beta, with_const)
-        ar, ma = _polys(o, arma)
-        target = w - const
-        if n_beta:
-            target = target - z @ beta
-        return _residuals(target, ar, ma, condition)
+    def resid(rows, first):
+        arma, beta, const = _unpack(rows, o, n_beta, with_const)
+        target = w - const - (beta @ z.T if n_beta else 0.0)
+        return _residuals(target, o, arma, first)
 
-    e = resid(theta)
+    e = resid(theta[None], condition)[0]
     sse = float(e @ e)
     lam = 1e-3
-    for _ in range(max_iter):
-        jac = np.empty((len(e), k))
-        for j in range(k):
-            step = 1e-6 * max(1.0, abs(theta[j]))
-            th = theta.copy(); th[j] += step
-            jac[:, j] = (resid(th) - e) / step
+    for _ in range(max_iter or GIVE_UP):
+        steps = 1e-6 * np.maximum(1.0, np.abs(theta))
+        jac = ((resid(theta + np.diag(steps), condition) - e) / steps[:, None]).T
         g = jac.T @ e
         h = jac.T @ jac
         improved = False
@@ -192,7 +208,7 @@ def fit(y: np.ndarray, o: Order, exog: np.ndarray | None = None, max_iter: int =
                 lam *= 10
                 continue
             cand = theta + delta
-            ec = resid(cand)
+            ec = resid(cand[None], condition)[0]
             sc = float(ec @ ec)
             if np.isfinite(sc) and sc < sse:
                 theta, e, improved = cand, ec, True
@@ -203,16 +219,17 @@ def fit(y: np.ndarray, o: Order, exog: np.ndarray | None = None, max_iter: int =
             lam *= 10
         if not improved or rel < tol:
             break
+    else:
+        if max_iter is None:
+            return Fit(False, o, message="fit did not settle")
     if not np.isfinite(sse):
         return Fit(False, o, message="fit did not converge")
-    arma, beta, const = _unpack(theta, o, n_beta, with_const)
+    arma, beta, const = (part[0] for part in _unpack(theta[None], o, n_beta, with_const))
     n_eff = len(e)
     sigma2 = sse / max(n_eff - k, 1)
     aic = n_eff * math.log(max(sse, 1e-300) / n_eff) + 2 * (k + 1)
-    ar, ma = _polys(o, arma)
-    target = w - const - (z @ beta if n_beta else 0.0)
     # From the first differenced row on, with zeros before it, so that each has a prediction.
-    return Fit(True, o, beta, arma, const, sigma2, sse, n_eff, aic, _residuals(target, ar, ma, 0), 0)
+    return Fit(True, o, beta, arma, float(const[0]), sigma2, sse, n_eff, aic, resid(theta[None], 0)[0], 0)
 
 
 def _level_polys(f: Fit) -> tuple[np.ndarray, np.ndarray]:
@@ -238,17 +255,33 @@ def one_step_predictions(y: np.ndarray, f: Fit) -> np.ndarray:
     return pred
 
 
+def memory(o: Order) -> tuple[int, int]:
+    """How many past values and how many past errors a forecast depends on."""
+    return o.p + o.d + (o.sp + o.sd) * o.s, o.q + o.sq * o.s
+
+
 def forecast(y: np.ndarray, f: Fit, horizon: int, exog: np.ndarray | None = None,
              exog_future: np.ndarray | None = None, z: float = Z95):
     """Point forecasts and interval half-widths for ``horizon`` steps after the series."""
     y = np.asarray(y, dtype=float)
     beta = f.beta
     u = y - (exog @ beta if exog is not None and len(beta) else 0.0)
+    point, half = extend(f, u, f.residuals, horizon, z)
+    if exog_future is not None and len(beta):
+        point = point + exog_future @ beta
+    return point, half
+
+
+def extend(f: Fit, levels: np.ndarray, errors: np.ndarray, horizon: int, z: float = Z95):
+    """Forecasts after ``levels``, a series without its regressors' share, and its last one-step errors.
+
+    Older values than ``memory`` names do not matter.
+    """
     ar_l, ma = _level_polys(f)
     a = -ar_l[1:]
     m = ma[1:]
-    hist = list(u)
-    e_hist = list(np.r_[np.zeros(len(u) - len(f.residuals)), f.residuals])
+    hist = list(levels)
+    e_hist = [0.0] * (len(levels) - len(errors)) + list(errors)[-len(levels):]
     drift = f.const * float(np.sum(ar_l))
     out = []
     for _ in range(horizon):
@@ -263,9 +296,6 @@ def forecast(y: np.ndarray, f: Fit, horizon: int, exog: np.ndarray | None = None
         hist.append(v)
         e_hist.append(0.0)
         out.append(v)
-    point = np.asarray(out)
-    if exog_future is not None and len(beta):
-        point = point + exog_future @ beta
     psi = np.zeros(horizon)
     psi[0] = 1.0
     for j in range(1, horizon):
@@ -274,7 +304,7 @@ def forecast(y: np.ndarray, f: Fit, horizon: int, exog: np.ndarray | None = None
             v += a[i - 1] * psi[j - i]
         psi[j] = v
     half = z * math.sqrt(max(f.sigma2, 0.0)) * np.sqrt(np.cumsum(psi ** 2))
-    return point, half
+    return np.asarray(out), half
 
 
 def adf_statistic(x: np.ndarray, max_lag: int | None = None) -> tuple[float, int]:
@@ -286,7 +316,7 @@ def adf_statistic(x: np.ndarray, max_lag: int | None = None) -> tuple[float, int
     n = len(x)
     if max_lag is None:
         max_lag = int(math.floor(12 * (n / 100.0) ** 0.25))
-    max_lag = max(0, min(max_lag, n // 2 - 3))
+    max_lag = max(0, min(max_lag, (n - 4) // 2))  # the regression needs more rows than terms
     dx = np.diff(x)
 
     def design(k, start):

@@ -10,6 +10,8 @@ run in parallel and no series passes through the driver.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -96,35 +98,66 @@ def forecast_series(daily: DataFrame, order: Order, horizon: int = 30, min_dates
 # ---------------------------------------------------------------- backtests
 
 BACKTEST_SCHEMA = ("product_id string, n_train bigint, n_test bigint, status string, mse double, "
-                   "rmse double, mae double, r2 double, mape double")
+                   "rmse double, mae double, r2 double, mape double, dates array<date>, "
+                   "actual array<double>, predicted array<double>")
+
+#: Columns of a backtest that hold its test days, for ``test_days``.
+TEST_DAYS = ["dates", "actual", "predicted"]
+
+
+def arima_path(dates: list[dt.date], y: np.ndarray, wanted: list[dt.date], order: Order,
+               fill_calendar: bool) -> np.ndarray | None:
+    """Forecasts of a series on later dates; None if the fit fails.
+
+    With ``fill_calendar`` missing days count as days with the mean value;
+    without, the dates of a series follow each other, whatever lies between.
+    """
+    steps = np.arange(1, len(wanted) + 1)
+    if fill_calendar:
+        y = arima.fill_mean(pd.DataFrame({"date": dates, "y": y}), "y")["y"].to_numpy()
+        steps = np.array([(d - dates[-1]).days for d in wanted])
+    f = arima.fit(y, order)
+    if not f.ok:
+        return None
+    path = arima.forecast(y, f, int(steps.max()))[0][steps - 1]
+    return path if np.all(np.isfinite(path)) else None
+
+
+def backtest_row(schema: str, pdf: pd.DataFrame, target: str, n_train: int, status: str,
+                 predicted: np.ndarray | None = None) -> dict:
+    """A backtest's row for one series, without errors: its test days and what was predicted for them.
+
+    A series that is 'too_short' has no test days; a failed fit keeps them, without predictions.
+    """
+    row = dict.fromkeys(column.split()[0] for column in schema.split(", "))
+    row |= {"product_id": pdf["product_id"].iloc[0], "n_train": n_train, "n_test": len(pdf) - n_train, "status": status}
+    if status == "too_short":
+        return row
+    test = pdf.iloc[n_train:]
+    return row | {"dates": list(test["date"]), "actual": test[target].to_numpy(dtype=float),
+                  "predicted": [None] * len(test) if predicted is None else predicted}
+
+
+def test_days(backtests: DataFrame) -> DataFrame:
+    """``product_id, date, actual, prediction, residual``: every test day of backtested series."""
+    days = backtests.select("product_id", F.explode(F.arrays_zip("dates", "actual", "predicted")).alias("d"))
+    return days.select("product_id", F.col("d.dates").alias("date"), F.col("d.actual").alias("actual"),
+                       F.col("d.predicted").alias("prediction"),
+                       (F.col("d.actual") - F.col("d.predicted")).alias("residual"))
 
 
 def _backtest_group(order: Order, min_dates: int, fill_calendar: bool, train_fraction: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date").reset_index(drop=True)
-        n = len(pdf)
-        n_train = int(np.floor(train_fraction * n))
-        row = {"product_id": pdf["product_id"].iloc[0], "n_train": n_train, "n_test": n - n_train,
-               "status": "too_short", "mse": None, "rmse": None, "mae": None, "r2": None, "mape": None}
-        if n < min_dates or n - n_train < 1:
-            return pd.DataFrame([row])
-        train, test = pdf.iloc[:n_train], pdf.iloc[n_train:]
-        if fill_calendar:
-            train = arima.fill_mean(train, "y")
-            last = train["date"].iloc[-1]
-            steps = np.array([(d - last).days for d in test["date"]])
-        else:
-            steps = np.arange(1, len(test) + 1)
-        y = train["y"].to_numpy(dtype=float)
-        f = arima.fit(y, order)
-        row["status"] = "failed"
-        if f.ok:
-            point, _ = arima.forecast(y, f, int(steps.max()))
-            pred = point[steps - 1]
-            if np.all(np.isfinite(pred)):
-                m = _metrics(test["y"].to_numpy(dtype=float), pred)
-                row.update({k: m[k] for k in ("mse", "rmse", "mae", "r2", "mape")}, status="ok")
-        return pd.DataFrame([row])
+        n_train = int(np.floor(train_fraction * len(pdf)))
+        row = functools.partial(backtest_row, BACKTEST_SCHEMA, pdf, "y", n_train)
+        if len(pdf) < min_dates or n_train == len(pdf):
+            return pd.DataFrame([row("too_short")])
+        dates, y = list(pdf["date"]), pdf["y"].to_numpy(dtype=float)
+        predicted = arima_path(dates[:n_train], y[:n_train], dates[n_train:], order, fill_calendar)
+        if predicted is None:
+            return pd.DataFrame([row("failed")])
+        return pd.DataFrame([row("ok", predicted) | _metrics(y[n_train:], predicted)])
     return run
 
 
@@ -132,8 +165,7 @@ def backtest_series(daily: DataFrame, order: Order, min_dates: int = 10,
                     fill_calendar: bool = False, train_fraction: float = 0.8) -> DataFrame:
     """Fit on the first 80% of each series' dates, forecast the rest, score the holdout."""
     return (daily.select("product_id", "date", "y").groupBy("product_id")
-            .applyInPandas(_backtest_group(order, min_dates, fill_calendar, train_fraction),
-                           BACKTEST_SCHEMA))
+            .applyInPandas(_backtest_group(order, min_dates, fill_calendar, train_fraction), BACKTEST_SCHEMA))
 
 
 # ---------------------------------------------------------------- order selection
@@ -213,14 +245,11 @@ PRESETS = {
 ARMA_NAMES = ["ar_1", "ma_1", "sar_7", "sma_7"]
 
 
-def product_daily_frame(sales: DataFrame, stock_flows: str = "sum") -> DataFrame:
-    """Per product and date: summed counts and revenue, mean price and stock, stock flows.
+def product_daily_frame(sales: DataFrame) -> DataFrame:
+    """Per product and date: summed counts, revenue and stock flows, mean price and stock.
 
-    ``stock_flows`` says whether received and issued units are summed or
-    averaged per day.  NULL price and stock are filled forward, then backward.
+    NULL price and stock are filled forward, then backward.
     """
-    flow = (lambda c: sum_or_zero(c)) if stock_flows == "sum" else \
-        (lambda c: F.avg(finite_or_null(F.col(c).cast("double"))))
     daily = (sales.where(F.col("date").isNotNull() & F.col("product_id").isNotNull())
              .groupBy("product_id", "date")
              .agg(F.avg(finite_or_null("price")).alias("price"),
@@ -228,17 +257,18 @@ def product_daily_frame(sales: DataFrame, stock_flows: str = "sum") -> DataFrame
                   sum_or_zero("quantity_sold").alias("quantity_sold"),
                   sum_or_zero("reservations").alias("reservations"),
                   F.coalesce(F.sum(finite_or_null("revenue")), F.lit(0.0)).alias("revenue"),
-                  flow("stock_in").alias("stock_in"), flow("stock_out").alias("stock_out")))
-    return fill_gaps(daily, ["product_id"], ["price", "stock_level", "stock_in", "stock_out"])
+                  sum_or_zero("stock_in").alias("stock_in"), sum_or_zero("stock_out").alias("stock_out")))
+    return fill_gaps(daily, ["product_id"], ["price", "stock_level"])
 
 
 MODEL_SCHEMA = ("product_id string, model_type string, status string, n_days bigint, mae double, "
                 "rmse double, r2 double, accuracy double, history_end date, "
                 "feature_names array<string>, coefficients array<double>, sigma double, "
-                "recent_values array<double>, forecast array<double>, half_width array<double>")
+                "recent_values array<double>, recent_errors array<double>, "
+                "recent_regressors array<array<double>>")
 
 
-def _model_group(order: Order, max_iter: int, horizon: int):
+def _model_group(order: Order, max_iter: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date").reset_index(drop=True)
         kind = pdf["model_type"].iloc[0]
@@ -246,7 +276,7 @@ def _model_group(order: Order, max_iter: int, horizon: int):
         row = {"product_id": pdf["product_id"].iloc[0], "model_type": kind, "status": "failed",
                "n_days": len(pdf), "mae": None, "rmse": None, "r2": None, "accuracy": None,
                "history_end": pdf["date"].iloc[-1], "feature_names": None, "coefficients": None,
-               "sigma": None, "recent_values": None, "forecast": None, "half_width": None}
+               "sigma": None, "recent_values": None, "recent_errors": None, "recent_regressors": None}
         y = pdf[target].to_numpy(dtype=float)
         x = pdf[regs].to_numpy(dtype=float)
         if not (np.all(np.isfinite(y)) and np.all(np.isfinite(x))):
@@ -267,58 +297,65 @@ def _model_group(order: Order, max_iter: int, horizon: int):
             return pd.DataFrame([row])
         m = _metrics(y[mask], pred[mask])
         ybar = float(np.mean(y[mask]))
-        future = np.repeat(x[-1:, keep], horizon, axis=0) if keep else None
-        point, half = arima.forecast(y, f, horizon, exog=xs, exog_future=future)
+        values, errors = arima.memory(order)
         beta = np.zeros(len(regs))
         beta[keep] = f.beta
         row.update(status="ok", mae=m["mae"], rmse=m["rmse"], r2=m["r2"],
                    accuracy=(100.0 * (1.0 - m["mae"] / ybar)) if ybar != 0 else None,
                    feature_names=ARMA_NAMES + regs, coefficients=list(f.arma) + list(beta),
-                   sigma=float(np.sqrt(f.sigma2)), recent_values=list(y[-(order.lost + 2):]),
-                   forecast=list(point), half_width=list(half))
+                   sigma=float(np.sqrt(f.sigma2)), recent_values=list(y[-values:]),
+                   recent_errors=list(f.residuals[-errors:]), recent_regressors=[list(r) for r in x[-values:]])
         return pd.DataFrame([row])
     return run
 
 
 def fit_product_models(daily: DataFrame, kinds: list[str], order: Order = WEEKLY_ORDER,
-                       max_iter: int = 50, horizon: int = 30) -> DataFrame:
+                       max_iter: int = 50) -> DataFrame:
     """Fit each preset in ``kinds`` for every product; one row per (product, model type).
 
-    The row carries in-sample errors after the differencing rows, the fitted
-    parameters for the model store, and the forecast of the next ``horizon``
-    days with regressors held at their last value.
+    The row carries in-sample errors after the differencing rows and all that the
+    model store keeps: the parameters, and the last values, errors and
+    regressors, from which forecasts go on.
     """
     types = daily.sparkSession.createDataFrame([(k,) for k in kinds], "model_type string")
     cols = sorted({c for k in kinds for c in [PRESETS[k][0], *PRESETS[k][1]]})
     rows = daily.select("product_id", "date", *cols).crossJoin(F.broadcast(types))
     return rows.groupBy("product_id", "model_type").applyInPandas(
-        _model_group(order, max_iter, horizon), MODEL_SCHEMA)
-
-
-def horizon_forecasts(models: DataFrame, horizon: int) -> DataFrame:
-    """Explode fitted models into per-step forecasts with 95% intervals."""
-    ok = models.where(F.col("status") == "ok")
-    z = ok.select("product_id", "history_end",
-                  F.posexplode(F.arrays_zip("forecast", "half_width")).alias("i", "v"))
-    z = z.where(F.col("i") < horizon)
-    return z.select("product_id", (F.col("i") + 1).cast("int").alias("step"),
-                    F.date_add("history_end", (F.col("i") + 1).cast("int")).alias("date"),
-                    F.col("v.forecast").alias("forecast"),
-                    (F.col("v.forecast") - F.col("v.half_width")).alias("lower_ci"),
-                    (F.col("v.forecast") + F.col("v.half_width")).alias("upper_ci"))
-
-
-def model_store_rows(models: DataFrame) -> DataFrame:
-    """Rows for the saved-model table, one per fitted (product, model type)."""
-    ok = models.where(F.col("status") == "ok")
-    kind = F.concat(F.lit("sarimax_"), F.col("model_type"))
-    return ok.select(
-        F.xxhash64("product_id", kind, "history_end").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
-        .alias("model_id"),
-        "product_id", kind.alias("model_kind"), F.current_timestamp().alias("trained_at"),
-        "history_end",
-        F.concat(F.lit("models/"), kind, F.lit("_"), F.col("product_id"), F.lit(".bin")).alias("file_path"),
-        "feature_names", "coefficients", F.lit(0.0).alias("intercept"), "sigma", "recent_values")
+        _model_group(order, max_iter), MODEL_SCHEMA)
+
+
+SAVED_KIND = "sarimax_"
+
+
+def forecast_saved(models: DataFrame, horizon: int, order: Order = WEEKLY_ORDER) -> DataFrame:
+    """The next ``horizon`` days by saved per-product models, without fitting anything.
+
+    ``models`` has the current model of each product.  Regressors stay at
+    their last value; intervals hold 95%.  Models without a complete saved
+    state, as older versions may be, give no rows.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for m in batch.itertuples(index=False):
+                parameters = np.asarray(m.coefficients, float)
+                share = np.stack(m.recent_regressors).astype(float) @ parameters[order.n_arma:]
+                f = arima.Fit(True, order, arma=parameters[:order.n_arma], sigma2=m.sigma ** 2)
+                point, half = arima.extend(f, np.asarray(m.recent_values) - share, np.asarray(m.recent_errors), horizon)
+                point, steps = point + share[-1], np.arange(1, horizon + 1)
+                yield pd.DataFrame({"product_id": m.product_id, "step": steps.astype(np.int32),
+                                    "date": [m.history_end + dt.timedelta(days=int(h)) for h in steps],
+                                    "forecast": point, "lower_ci": point - half, "upper_ci": point + half})
+
+    state = ["coefficients", "sigma", "recent_values", "recent_errors", "recent_regressors"]
+    complete = models.where(F.forall("coefficients", lambda c: c.isNotNull()) & (F.size("recent_values") > 0))
+    return complete.na.drop(subset=state).select("product_id", "history_end", *state).mapInPandas(
+        run, "product_id string, step int, date date, forecast double, lower_ci double, upper_ci double")
+
+
+def saved_rows(models: DataFrame) -> DataFrame:
+    """Fitted models as new versions for the model store."""
+    kind = F.concat(F.lit(SAVED_KIND), F.col("model_type"))
+    return models.where(F.col("status") == "ok").withColumns({"model_kind": kind, "intercept": F.lit(0.0)})
 
 
 def mean_accuracy_by_type(models: DataFrame) -> DataFrame:

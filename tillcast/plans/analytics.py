@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators import filters, ml, reports, series_models, timeseries, trend
+from tillcast.operators.series_models import TEST_DAYS
 from tillcast.sources.tables import read_sales
 
 ANALYTICS_COLUMNS = ["date", "product_id", "product_name", "category", "price", "stock_level",
@@ -30,10 +31,10 @@ def analytics_tables(sales: DataFrame, days: int | None = 30, category: str | No
         "inventory_series": reports.daily_inventory(rows),
         "reservation_series": timeseries.reservations_moving_avg(rows),
         "revenue_backtest": series_models.backtest_series(
-            daily_revenue, series_models.REVENUE_ORDER, min_dates=30, fill_calendar=True),
+            daily_revenue, series_models.REVENUE_ORDER, min_dates=30, fill_calendar=True).drop(*TEST_DAYS),
         "inventory_backtest": ml.backtest_stock(timeseries.daily_stock_features(rows)),
         "reservation_backtest": trend.backtest_with_regressors(
-            panel, "reservations", ["avg_stock", "quantity_sold"]),
+            panel, "reservations", ["avg_stock", "quantity_sold"]).drop(*TEST_DAYS),
         "product_turnover": reports.product_daily_turnover(rows),
         "top_reserved": reports.top_reserved_products(rows),
         "price_band": reports.daily_price_band(rows),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.operators import reports, trend
 from tillcast.operators import series_models as sm
 from tillcast.plans.ingest import RESERVATION_MODEL, REVENUE_MODEL
+from tillcast.plans.saved_models import current_models
 from tillcast.session import new_work_dir
 from tillcast.sources import stores
 from tillcast.sources.tables import read_sales
@@ -39,7 +40,7 @@ def arima_backtest(spark: SparkSession, base_dir: str, measure: str = "revenue",
                    by_product: bool = True) -> DataFrame:
     """ARIMA(1,1,1) on any daily total with an 80/20 chronological split."""
     daily = sm.daily_totals(read_sales(spark, base_dir), measure, by_product)
-    return sm.backtest_series(daily, sm.PLAIN_ORDER, min_dates=10)
+    return sm.backtest_series(daily, sm.PLAIN_ORDER, min_dates=10).drop(*sm.TEST_DAYS)
 
 
 def differencing_order(spark: SparkSession, base_dir: str, by_product: bool = True) -> DataFrame:
@@ -64,52 +65,59 @@ def generic_sarima(spark: SparkSession, base_dir: str, measure: str = "quantity_
 _METRIC_COLS = ["product_id", "n_days", "status", "mae", "rmse", "r2", "accuracy"]
 
 
-def fit_and_store(spark: SparkSession, base_dir: str, kinds: list[str], stock_flows: str,
-                  store_path: str | None) -> DataFrame:
+def fit_and_store(spark: SparkSession, base_dir: str, kinds: list[str], store_path: str) -> DataFrame:
     """Fit the per-product presets and save every fitted model to the model store.
 
     The fitted table is checkpointed once so the store write and the caller
     read the same fits without refitting.
     """
-    daily = sm.product_daily_frame(read_sales(spark, base_dir), stock_flows=stock_flows)
+    daily = sm.product_daily_frame(read_sales(spark, base_dir))
     models = sm.fit_product_models(daily, kinds).checkpoint()
-    if store_path is not None:
-        (sm.model_store_rows(models).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("model_kind").parquet(store_path))
+    stores.save_models(sm.saved_rows(models), store_path)
     return models
 
 
-def _one_kind(spark: SparkSession, base_dir: str, kind: str, stock_flows: str = "sum") -> DataFrame:
-    models = fit_and_store(spark, base_dir, [kind], stock_flows, new_work_dir(spark, "models"))
-    return models.select(*_METRIC_COLS)
+def _one_kind(spark: SparkSession, base_dir: str, kind: str, store_path: str | None) -> DataFrame:
+    return fit_and_store(spark, base_dir, [kind], store_path or new_work_dir(spark, "models")).select(*_METRIC_COLS)
 
 
-def product_sales_model(spark: SparkSession, base_dir: str) -> DataFrame:
+def product_sales_model(spark: SparkSession, base_dir: str, store_path: str | None = None) -> DataFrame:
     """Per product seasonal ARIMA of units sold on price, stock and reservations; in-sample errors."""
-    return _one_kind(spark, base_dir, "sales")
+    return _one_kind(spark, base_dir, "sales", store_path)
 
 
-def product_inventory_model(spark: SparkSession, base_dir: str) -> DataFrame:
+def product_inventory_model(spark: SparkSession, base_dir: str, store_path: str | None = None) -> DataFrame:
     """Per product seasonal ARIMA of stock on units sold, received and issued; in-sample errors."""
-    return _one_kind(spark, base_dir, "inventory")
+    return _one_kind(spark, base_dir, "inventory", store_path)
 
 
-def product_revenue_model(spark: SparkSession, base_dir: str) -> DataFrame:
+def product_revenue_model(spark: SparkSession, base_dir: str, store_path: str | None = None) -> DataFrame:
     """Per product seasonal ARIMA of revenue on units sold and price; in-sample errors."""
-    return _one_kind(spark, base_dir, "revenue")
+    return _one_kind(spark, base_dir, "revenue", store_path)
 
 
 def product_horizon_forecast(spark: SparkSession, base_dir: str, forecast_type: str = "sales",
-                             n_days: int = 30) -> DataFrame:
-    """Per product forecasts of the next days from its fitted model, regressors held at their last value."""
-    daily = sm.product_daily_frame(read_sales(spark, base_dir))
-    models = sm.fit_product_models(daily, [forecast_type], horizon=n_days)
-    return sm.horizon_forecasts(models, n_days)
+                             n_days: int = 30, store_path: str | None = None) -> DataFrame:
+    """Forecasts of the next days by each product's current saved model, regressors held at their last value.
+
+    Models come from the store at ``store_path``, where the training jobs of this
+    module save them; nothing is fitted.  Without a store, one is trained first.
+    """
+    if store_path is None:
+        store_path = new_work_dir(spark, "models")
+        fit_and_store(spark, base_dir, [forecast_type], store_path)
+    saved = stores.read_store(spark, store_path, stores.MODEL_SCHEMA)
+    return sm.forecast_saved(current_models(saved, sm.SAVED_KIND + forecast_type), n_days)
+
 
+def train_all_products(spark: SparkSession, base_dir: str, store_path: str | None = None,
+                       report_path: str | None = None) -> DataFrame:
+    """Sales, inventory and revenue models for every product, saved to the model store.
 
-def train_all_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sales, inventory and revenue models for every product, saved to a fresh model store."""
-    models = fit_and_store(spark, base_dir, list(sm.PRESETS), "mean", new_work_dir(spark, "models"))
+    The mean accuracy of each model type is written to ``report_path``, or to a fresh folder.
+    """
+    models = fit_and_store(spark, base_dir, list(sm.PRESETS), store_path or new_work_dir(spark, "models"))
+    sm.mean_accuracy_by_type(models).write.parquet(report_path or new_work_dir(spark, "accuracy"))
     return models.select("product_id", "model_type", "status", "n_days", "mae", "rmse", "r2",
                          "accuracy")
 
@@ -149,10 +157,11 @@ def weekly_trend_backtest(spark: SparkSession, base_dir: str, measure: str = "re
 def multiplicative_backtest(spark: SparkSession, base_dir: str, by_product: bool = True) -> DataFrame:
     """Trend times (1 + weekly and yearly seasonality) on scaled daily revenue."""
     daily = sm.daily_totals(read_sales(spark, base_dir), "revenue", by_product)
-    return trend.scaled_backtest(daily, multiplicative=True, floor_zero=False, guard=False)
+    return trend.scaled_backtest(daily, multiplicative=True, floor_zero=False, guard=False).drop(*sm.TEST_DAYS)
 
 
 def model_accuracy_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean in-sample accuracy and fitted/failed counts per model type across all products."""
-    models = fit_and_store(spark, base_dir, list(sm.PRESETS), "mean", None)
-    return sm.mean_accuracy_by_type(models)
+    report = new_work_dir(spark, "accuracy")
+    train_all_products(spark, base_dir, report_path=report)
+    return spark.read.parquet(report)

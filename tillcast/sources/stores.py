@@ -47,6 +47,21 @@ METRIC_SCHEMA = T.StructType([
     T.StructField("mae", T.DoubleType()),
     T.StructField("created_at", T.TimestampType()),
 ])
+MODEL_SCHEMA = T.StructType([
+    T.StructField("model_id", T.LongType()),
+    T.StructField("product_id", T.StringType()),
+    T.StructField("model_kind", T.StringType()),
+    T.StructField("trained_at", T.TimestampType()),
+    T.StructField("history_end", T.DateType()),
+    T.StructField("file_path", T.StringType()),
+    T.StructField("feature_names", T.ArrayType(T.StringType())),
+    T.StructField("coefficients", T.ArrayType(T.DoubleType())),
+    T.StructField("intercept", T.DoubleType()),
+    T.StructField("sigma", T.DoubleType()),
+    T.StructField("recent_values", T.ArrayType(T.DoubleType())),
+    T.StructField("recent_errors", T.ArrayType(T.DoubleType())),
+    T.StructField("recent_regressors", T.ArrayType(T.ArrayType(T.DoubleType()))),
+])
 
 FORECAST_KEY = ["source_file_id", "product_id", "forecast_type", "forecast_date"]
 PREDICTION_KEY = ["source_file_id", "product_id", "prediction_date"]
@@ -80,7 +95,7 @@ def write_partitions(df: DataFrame, path: str, partition_col: str = "source_file
      .partitionBy(partition_col).parquet(path))
 
 
-def save_forecasts(df: DataFrame, path: str, forecast_type: str, model_version: str) -> None:
+def save_forecasts(df: DataFrame, path: str, forecast_type: str, model_version: str | F.Column) -> None:
     """Add forecasts over all files to a forecast store, replacing earlier ones over all files.
 
     ``df`` has product_id, date, forecast, lower and upper; rows without a
@@ -106,6 +121,21 @@ def save_predictions(df: DataFrame, path: str) -> None:
     write_partitions(rows, path)
 
 
+def save_models(models: DataFrame, path: str) -> None:
+    """Append fitted models to a model store as new versions; earlier versions stay.
+
+    ``models`` has a product_id, a model_kind and the columns of ``MODEL_SCHEMA`` that
+    its kind of model has; id, time and file path are set here.
+    """
+    key = ["product_id", "model_kind"]
+    named = models.withColumn("trained_at", F.current_timestamp()).withColumns({
+        "model_id": id_from(*key, "trained_at"),
+        "file_path": F.concat(F.lit("models/"), F.col("model_kind"), F.lit("_"), F.col("product_id"), F.lit(".bin"))})
+    columns = [(F.col(f.name) if f.name in named.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+               for f in MODEL_SCHEMA.fields]
+    named.select(*columns).write.mode("append").partitionBy("model_kind").parquet(path)
+
+
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned store back with its columns in schema order."""
     df = spark.read.schema(schema).parquet(path)
