@@ -73,7 +73,7 @@ def fit_and_store(spark: SparkSession, base_dir: str, kinds: list[str], store_pa
     """
     daily = sm.product_daily_frame(read_sales(spark, base_dir))
     models = sm.fit_product_models(daily, kinds).checkpoint()
-    stores.save_models(sm.saved_rows(models), store_path)
+    stores.save_models(stores.new_versions(sm.saved_rows(models)), store_path)
     return models
 
 

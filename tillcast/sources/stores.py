@@ -121,19 +121,28 @@ def save_predictions(df: DataFrame, path: str) -> None:
     write_partitions(rows, path)
 
 
-def save_models(models: DataFrame, path: str) -> None:
-    """Append fitted models to a model store as new versions; earlier versions stay.
-
-    ``models`` has a product_id, a model_kind and the columns of ``MODEL_SCHEMA`` that
-    its kind of model has; id, time and file path are set here.
-    """
+def new_versions(models: DataFrame) -> DataFrame:
+    """Fitted models (product_id, model_kind, ...) with the id, time and file path of a new version."""
     key = ["product_id", "model_kind"]
-    named = models.withColumn("trained_at", F.current_timestamp()).withColumns({
+    return models.withColumn("trained_at", F.current_timestamp()).withColumns({
         "model_id": id_from(*key, "trained_at"),
         "file_path": F.concat(F.lit("models/"), F.col("model_kind"), F.lit("_"), F.col("product_id"), F.lit(".bin"))})
-    columns = [(F.col(f.name) if f.name in named.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+
+
+def save_models(versions: DataFrame, path: str) -> None:
+    """Append new versions to a model store; earlier versions stay.
+
+    Columns of ``MODEL_SCHEMA`` that a kind of model does not have are NULL.
+    """
+    columns = [(F.col(f.name) if f.name in versions.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                for f in MODEL_SCHEMA.fields]
-    named.select(*columns).write.mode("append").partitionBy("model_kind").parquet(path)
+    versions.select(*columns).write.mode("append").partitionBy("model_kind").parquet(path)
+
+
+def is_store(spark: SparkSession, path: str) -> bool:
+    """Whether a store has been written at ``path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
