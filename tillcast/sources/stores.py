@@ -121,6 +121,22 @@ def save_predictions(df: DataFrame, path: str) -> None:
     write_partitions(rows, path)
 
 
+def merge_predictions(df: DataFrame, path: str, file_id: int) -> None:
+    """Store stock predictions by product under an upload file, in place of earlier ones for the same products.
+
+    Only that file's partition is rewritten; what it holds on other products stays.
+    """
+    spark = df.sparkSession
+    new = df.select(
+        id_from(F.lit(file_id), "product_id", "date").alias("prediction_id"), F.lit(file_id).cast("bigint").alias("source_file_id"),
+        "product_id", F.col("date").alias("prediction_date"), "forecasted_stock", "days_to_zero", "reorder_point",
+        "optimal_order_qty", F.current_timestamp().alias("created_at"))
+    if is_store(spark, path):
+        held = read_store(spark, path, PREDICTION_SCHEMA).where(F.col("source_file_id") == file_id)
+        new = new.unionByName(held.join(df.select("product_id").distinct(), "product_id", "left_anti")).checkpoint()
+    write_partitions(new, path, spread_col="prediction_id")
+
+
 def new_versions(models: DataFrame) -> DataFrame:
     """Fitted models (product_id, model_kind, ...) with the id, time and file path of a new version."""
     key = ["product_id", "model_kind"]
