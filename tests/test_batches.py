@@ -8,6 +8,7 @@ import pytest
 
 from tillcast.plans import batches as B
 from tillcast.plans import saved_models as S
+from tillcast.sources import stores
 from conftest import compare_with_sql, duck
 
 CASES = [
@@ -155,7 +156,6 @@ def test_purge_second_run_removes_nothing(spark, sf01):
 
 
 def test_visible_prunes_purged_partitions(spark, sf01):
-    from tillcast.sources import stores
     purged = stores.purged_file_ids(spark.read.parquet(f"{sf01}/upload_log.parquet"))
     assert purged
     path = B.forecast_store_dedup(spark, sf01).inputFiles()[0].rsplit("/source_file_id=", 1)[0]
@@ -163,3 +163,21 @@ def test_visible_prunes_purged_partitions(spark, sf01):
     assert df.where(df.source_file_id.isin(purged)).count() == 0
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "NOT source_file_id" in plan
+
+
+def test_purging_touches_only_purged_partitions(spark, sf01, tmp_path):
+    root = str(tmp_path / "store")
+    log = spark.read.parquet(f"{sf01}/upload_log.parquet")
+    purged = set(stores.purged_file_ids(log))
+    B.purge_files(spark, sf01, root)
+    victim = next(r[0] for r in spark.read.parquet(f"{root}/product_forecast.parquet").select("source_file_id").distinct().collect())
+    last = log.where(log["file_id"] == victim).orderBy("logged_at", ascending=False).limit(1).selectExpr(
+        "file_id", "filename", "upload_date", "'purged' AS status", "error_message", "logged_at + INTERVAL 1 DAY AS logged_at")
+    last.write.mode("append").parquet(f"{root}/upload_log.parquet")
+    before = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet") if p.is_file()}
+    counts = B.purge_batch(spark, sf01, root).collect()
+    assert {r["source_file_id"] for r in counts if r["rows_removed"]} == {victim} and len(counts) == 4 * len(purged | {victim})
+    touched = {p for p, t in before.items() if not p.exists() or p.stat().st_mtime_ns != t}
+    old = {victim, *purged}  # emptied partitions may be emptied again
+    assert touched and all(int(p.parent.name.split("=")[1]) in old for p in touched)
+    assert not any(r["rows_removed"] for r in B.purge_batch(spark, sf01, root).collect())

@@ -361,37 +361,44 @@ WHERE date BETWEEN (SELECT max(date) FROM daily_sales) - 29 AND (SELECT max(date
 """
 
 
+FILE_TABLES = ("daily_sales", "product_forecast", "inventory_prediction", "model_metric")
+
+
+def purge_store(spark: SparkSession, root: str) -> DataFrame:
+    """Take the rows of purged files out of the four tables under ``root``; report rows removed.
+
+    Purged files are those whose current status is 'purged'.  The tables are
+    partitioned by file, and only the purged files' partitions are touched.  A
+    second run removes nothing.
+    """
+    purged = files_with_status(read_table(spark, root, "upload_log"), "purged").checkpoint()
+    removed = [(table, file_id, rows) for table in FILE_TABLES
+               for file_id, rows in stores.empty_partitions(spark, f"{root}/{table}.parquet", purged).items()]
+    counts = spark.createDataFrame(removed, "table_name string, source_file_id bigint, rows_removed bigint")
+    every = purged.select(F.explode(F.array(*map(F.lit, FILE_TABLES))).alias("table_name"), "source_file_id")
+    return (every.join(F.broadcast(counts), ["table_name", "source_file_id"], "left")
+            .select("table_name", "source_file_id", F.coalesce("rows_removed", F.lit(0)).cast("bigint").alias("rows_removed")))
+
+
 def purge_files(spark: SparkSession, base_dir: str, out_root: str) -> DataFrame:
-    """Write the four tables without the rows of purged files; report rows removed.
+    """Copy the upload log and the four tables to ``out_root``, partitioned by file, and purge them there.
 
-    Purged files are those whose current status is 'purged'.  The cleaned
-    tables are written under ``out_root`` as ``<table>.parquet`` (partitioned
-    by file) next to a copy of the upload log, so the output is itself a table
-    folder: the job never deletes input data, readers switch to the new
-    folder, and a second run over the output removes nothing.
+    For tables that are not partitioned yet; the input stays as it is.
     """
-    log = read_table(spark, base_dir, "upload_log")
-    log.write.mode("errorifexists").parquet(f"{out_root}/upload_log.parquet")
-    purged = files_with_status(log, "purged").cache()
-    counts = []
-    for table in ("daily_sales", "product_forecast", "inventory_prediction", "model_metric"):
+    read_table(spark, base_dir, "upload_log").write.mode("errorifexists").parquet(f"{out_root}/upload_log.parquet")
+    for table in FILE_TABLES:
         df = read_table(spark, base_dir, table)
-        removed = (purged.join(df.groupBy("source_file_id").agg(F.count(F.lit(1)).alias("n")),
-                               "source_file_id", "left")
-                   .select(F.lit(table).alias("table_name"), "source_file_id",
-                           F.coalesce("n", F.lit(0)).cast("bigint").alias("rows_removed")))
-        counts.append(removed)
-        spread = "line_no" if "line_no" in df.columns else None
-        stores.write_partitions(stores.without_files(df, purged), f"{out_root}/{table}.parquet",
-                                spread_col=spread)
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
-
-
-def purge_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Remove purged upload files from the four tables, written to a fresh folder; report rows removed."""
+        stores.write_partitions(df, f"{out_root}/{table}.parquet", spread_col="line_no" if "line_no" in df.columns else None)
+    return purge_store(spark, out_root)
+
+
+def purge_batch(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Remove purged upload files from the partitioned tables under ``store_root``; report rows removed.
+
+    Without a store, the tables are first copied into a fresh one.
+    """
+    if store_root is not None:
+        return purge_store(spark, store_root)
     return purge_files(spark, base_dir, new_work_dir(spark, "purged"))
 
 

@@ -95,6 +95,26 @@ def write_partitions(df: DataFrame, path: str, partition_col: str = "source_file
      .partitionBy(partition_col).parquet(path))
 
 
+def empty_partitions(spark: SparkSession, path: str, files: DataFrame, col: str = "source_file_id") -> dict[int, int]:
+    """Replace the rows of ``files`` (one column of file ids) in a partitioned store with none.
+
+    Returns how many rows each file had.  Other files' partitions are neither read nor
+    written: the ids are literals, which prune the scan, and each one's
+    partition gets an empty file in place of its rows.
+    """
+    ids = [r[0] for r in files.distinct().collect()]
+    if not ids or not is_store(spark, path):
+        return {}
+    spark.catalog.refreshByPath(path)
+    store = spark.read.parquet(path)
+    held = {r[col]: r["count"] for r in store.where(F.col(col).isin(ids)).groupBy(col).count().collect()}
+    none = spark.createDataFrame([], store.drop(col).schema)
+    for file_id in held:
+        none.write.mode("overwrite").parquet(f"{path}/{col}={file_id}")
+    spark.catalog.refreshByPath(path)
+    return held
+
+
 def save_forecasts(df: DataFrame, path: str, forecast_type: str, model_version: str | F.Column) -> None:
     """Add forecasts over all files to a forecast store, replacing earlier ones over all files.
 
