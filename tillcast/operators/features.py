@@ -17,7 +17,7 @@ from tillcast.functions.columns import (
     INTEGER_MEASURES, MEASURES, calendar_columns, clean_measure, clip, finite_or_null,
     is_finite, sum_or_zero,
 )
-from tillcast.operators.quantiles import exact_percentiles
+from tillcast.operators.quantiles import column_percentiles
 from tillcast.operators.sequence import DEFAULT_CHUNK_ROWS, dense_position, halo_windows, trailing
 from tillcast.sources.tables import distinct_lines
 
@@ -98,17 +98,12 @@ def winsorize(df: DataFrame, keys: list[str], columns: list[str], lower: float =
     """Clip each column to its per-key ``lower`` and ``upper`` percentiles (as doubles).
 
     Bounds are a grouped table (one row per key) joined back.  Exact bounds
-    interpolate between closest ranks and are computed by ranking distinct
-    values, which spills instead of holding a key's values in memory;
+    interpolate between closest ranks and are computed by ranking the values
+    near them, which spills instead of holding a key's values in memory;
     ``exact=False`` uses ``percentile_approx`` with bounded memory instead.
     """
     if exact:
-        long = df.select(*keys, F.explode(F.array(*[
-            F.struct(F.lit(c).alias("_m"), F.col(c).cast("double").alias("_x")) for c in columns]))
-            .alias("_e")).select(*keys, "_e._m", "_e._x")
-        b = exact_percentiles(long, [*keys, "_m"], "_x", [lower, upper], ["_lo", "_hi"])
-        bounds = b.groupBy(*keys).agg(*[
-            F.max(F.when(F.col("_m") == c, F.array("_lo", "_hi"))).alias(f"_b_{c}") for c in columns])
+        bounds = column_percentiles(df, keys, columns, [lower, upper]).withColumnsRenamed({c: f"_b_{c}" for c in columns})
     else:
         bounds = df.groupBy(*keys).agg(*[
             F.percentile_approx(F.col(c).cast("double"), [lower, upper], accuracy).alias(f"_b_{c}")
