@@ -207,6 +207,23 @@ def encode_ids(text: Column, model: bytes) -> Column:
     return encode(text)
 
 
+def round_trip(text: Column, model: bytes) -> Column:
+    """A struct of the ``ids`` of each whole text, as from ``encode_ids``, and the text they ``decoded`` to."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        codec, flat, ends, back = _codec(model), array("i"), [0], []
+        for text in texts:
+            ids = codec.encode(text.as_py() or "")
+            flat.extend(array("i", ids))
+            ends.append(len(flat))
+            back.append(codec.decode(ids))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
+        return pa.StructArray.from_arrays([lists, pa.array(back, pa.string())], ["ids", "decoded"])
+
+    return both(text)
+
+
 def decode_ids(ids: Column, model: bytes) -> Column:
     """The text that a list of ids stands for; null for a null list."""
 
