@@ -62,10 +62,12 @@ def lists_to_visit(sample: np.ndarray, centres: np.ndarray, k: int, recall: floa
     return int(np.quantile(np.take_along_axis(ranks, own[near], 1), recall, method="higher")) + 1
 
 
-def scan(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[int, int, float]]:
+def scan(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int,
+         doubt: float = DOUBT) -> Iterator[tuple[int, int, float]]:
     """Query place, id and distance of each query's nearest vectors but those of its own id.
 
-    An id that several vectors share counts once, by its nearest one.
+    An id that several vectors share counts once, by its nearest one.  With
+    endless ``doubt`` no candidate is given up early.
     """
     width = vectors.shape[1]
     turn = np.linalg.qr(np.random.default_rng(width).normal(size=(width, width)))[0]
@@ -80,7 +82,7 @@ def scan(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, own: np.ndar
             partial += ((columns[block, left] - query[block, None]) ** 2).sum(0)
             seen = min(at + BLOCK, width)
             if seen < width:
-                keep = partial * (width / seen) <= reach * (1 + DOUBT / np.sqrt(seen)) ** 2
+                keep = partial * (width / seen) <= reach * (1 + doubt / np.sqrt(seen)) ** 2
                 left, partial = left[keep], partial[keep]
         exact = np.sqrt(((vectors[left] - queries[q]) ** 2).sum(1))
         taken: set[int] = set()
@@ -98,7 +100,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float =
     Both inputs have ``vec_id`` and ``vector``.  Vectors that are not usable, lack an id, or
     differ in length from most of the sample take no part.  Equal distances
     go to the smaller id; a query never finds its own id.  The number of lists
-    to visit is set so that ``recall`` of the neighbours are in them.
+    to visit is set so that ``recall`` of the neighbours are in them.  Queries that
+    find fewer than ``k`` there visit all lists and give up no candidate.
     """
     spark = vectors.sparkSession
     valid = vectors.where(usable(F.col("vector")) & F.col("vec_id").isNotNull())
@@ -127,31 +130,41 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float =
     fit = F.size("vector") == width
     columns = [F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<double>").alias("vector")]
     index = valid.where(fit).select(*columns).mapInPandas(deal(1), shape).checkpoint()
-    asked = (queries.where(usable(F.col("vector")) & F.col("vec_id").isNotNull() & fit).select(*columns)
-             .mapInPandas(deal(visits), shape))
-    sizes = (index.groupBy("list").agg(F.count("*").alias("n"))
-             .join(asked.groupBy("list").agg(F.count("*").alias("m")), "list")
-             .select("list", F.ceil(F.col("n") / SHARD).cast("int").alias("shards"), F.ceil(F.col("m") / QUERIES).cast("int").alias("turns")))
+    queries = queries.where(usable(F.col("vector")) & F.col("vec_id").isNotNull() & fit).select(*columns)
     key = F.xxhash64("vec_id")
 
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    held = (index.join(F.broadcast(sizes), "list").withColumn("shard", F.pmod(key, F.col("shards")).cast("int"))
-            .withColumn("turn", every("turns")).select("list", "shard", "turn", "vec_id", "vector"))
-    posed = (asked.join(F.broadcast(sizes), "list").withColumn("turn", F.pmod(key, F.col("turns")).cast("int"))
-             .withColumn("shard", every("shards")).select("list", "shard", "turn", "vec_id", "vector"))
-
-    def compare(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(own) and len(others):
-            ids = own["vec_id"].to_numpy()
-            found = [(ids[q], i, d) for q, i, d in scan(_rows(own["vector"]), _rows(others["vector"]),
-                                                        others["vec_id"].to_numpy(), ids, k)]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
-
-    part = ["list", "shard", "turn"]
-    found = posed.groupBy(*part).cogroup(held.groupBy(*part)).applyInPandas(compare, "query_id long, vec_id long, score double")
-    best = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    def look(queries: DataFrame, visits: int, doubt: float) -> DataFrame:
+        """The best ``k`` of each query in the ``visits`` lists nearest to it."""
+        asked = queries.mapInPandas(deal(visits), shape)
+        sizes = (index.groupBy("list").agg(F.count("*").alias("n"))
+                 .join(asked.groupBy("list").agg(F.count("*").alias("m")), "list")
+                 .select("list", F.ceil(F.col("n") / SHARD).cast("int").alias("shards"), F.ceil(F.col("m") / QUERIES).cast("int").alias("turns")))
+        held = (index.join(F.broadcast(sizes), "list").withColumn("shard", F.pmod(key, F.col("shards")).cast("int"))
+                .withColumn("turn", every("turns")).select("list", "shard", "turn", "vec_id", "vector"))
+        posed = (asked.join(F.broadcast(sizes), "list").withColumn("turn", F.pmod(key, F.col("turns")).cast("int"))
+                 .withColumn("shard", every("shards")).select("list", "shard", "turn", "vec_id", "vector"))
+
+        def compare(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+            found = []
+            if len(own) and len(others):
+                ids = own["vec_id"].to_numpy()
+                found = [(ids[q], i, d) for q, i, d in scan(_rows(own["vector"]), _rows(others["vector"]),
+                                                            others["vec_id"].to_numpy(), ids, k, doubt)]
+            return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
+
+        part = ["list", "shard", "turn"]
+        found = posed.groupBy(*part).cogroup(held.groupBy(*part)).applyInPandas(compare, "query_id long, vec_id long, score double")
+        best = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+        order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+        return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    found = look(queries, visits, DOUBT).checkpoint()
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = queries.join(full, "vec_id", "left_anti").checkpoint()
+    if short.isEmpty():
+        return found
+    again = look(short, len(centres), float("inf"))
+    return found.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").unionByName(again)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.common import words
+from tillcast.llm.common import unused_name, words
 
 #: Documents in a block of the first flight.
 BLOCK = 8192
@@ -93,9 +93,10 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     of their joint size.  Decisions depend on the rows alone, so reruns agree.
     Writes a small table of sizes under the session's checkpoint folder.
     """
-    keyed = docs.withColumn("_text", F.xxhash64(F.coalesce("text", F.lit("")), F.length("text")))
+    digest, same_id, same_source, same_text = (unused_name(docs, n) for n in ("digest", "same_id", "same_source", "same_text"))
+    keyed = docs.withColumn(digest, F.xxhash64(F.coalesce("text", F.lit("")), F.length("text")))
     keys = ["doc_id", "source", "_text"]
-    units = (keyed.select(*keys, F.size(words(F.col("text"))).cast("long").alias("_size"))
+    units = (keyed.select("doc_id", "source", F.col(digest).alias("_text"), F.size(words(F.col("text"))).cast("long").alias("_size"))
              .groupBy(*keys).agg(F.first("_size").alias("_size"), F.count("*").alias("_rows")))
     sizes = units.groupBy("source").agg(F.sum(F.col("_size") * F.col("_rows")).alias("source_size"),
                                         F.count("*").alias("n_docs"))
@@ -121,16 +122,17 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     flown = chances.groupBy("source", "_block").applyInPandas(first_flight, schema).checkpoint()
     open_ = (F.col("_p") > 0) & (F.col("_p") < 1)
     decided = flown.where(~open_).unionByName(flown.where(open_).groupBy("source").applyInPandas(last_flight, schema))
-    chosen = decided.select(F.col("doc_id").alias("_id"), F.col("source").alias("_from"), F.col("_text").alias("_key"),
+    chosen = decided.select(F.col("doc_id").alias(same_id), F.col("source").alias(same_source), F.col("_text").alias(same_text),
                             F.col("_size").alias("mix_size"), F.col("source_size").alias("mix_source_size"),
                             F.col("target").alias("mix_target"),
                             (F.col("_whole") + F.col("_p")).cast("int").alias("mix_copies"))
-    same = (F.col("_text") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")) \
-        & F.col("source").eqNullSafe(F.col("_from"))
-    return keyed.join(chosen, same).drop("_text", "_key", "_id", "_from")
+    same = (F.col(digest) == F.col(same_text)) & F.col("doc_id").eqNullSafe(F.col(same_id)) \
+        & F.col("source").eqNullSafe(F.col(same_source))
+    return keyed.join(chosen, same).drop(digest, same_id, same_source, same_text)
 
 
 def take_copies(mixed: DataFrame, columns: list[str]) -> DataFrame:
     """The mix itself: each document as many times as it was taken."""
-    return (mixed.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("mix_copies"))))
-            .where(F.col("_copy") > 0).select(*columns))
+    copy = unused_name(mixed, "copy")
+    return (mixed.withColumn(copy, F.explode(F.sequence(F.lit(0), F.col("mix_copies"))))
+            .where(F.col(copy) > 0).select(*columns))

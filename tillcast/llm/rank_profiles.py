@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LONGEST, EDGE, RANKS = 4, ord("_"), 300
-_LETTERS = re.compile(r"[^\W\d_]+")
+#: Signs such as ½, ² and ① count as word characters, but they are no letters.
+_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha())
+_LETTERS = re.compile(rf"[^\W\d_{_SIGNS}]+")
 UNKNOWN = "und"
 
 
