@@ -64,6 +64,20 @@ def test_similar_groups_equal_all_pairs(spark):
     assert jaccard_join.similar_groups(table(spark, [])).count() == 0
 
 
+def test_large_groups_of_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BITMAPS", 20)
+    monkeypatch.setattr(jaccard_join, "SHINGLES", 1500)  # parts of some twenty sets
+    rng, rows, text = random.Random(2), [], prose(7, 60).split()
+    for copy in range(150):  # a chain: each copy is near the one before, the last is far from the first
+        if copy % 3 == 0:
+            text = [*text[1:], "z%d" % copy]
+        rows.append((copy, " ".join(text), "a"))
+    rows += [(500 + i, " ".join(prose(8, 80).split()[:79] + ["y%d" % i]), "a") for i in range(150)]
+    rng.shuffle(rows)
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.similar_groups(table(spark, rows)).collect()}
+    assert {got[i] for i in range(150)} == {0} and {got[500 + i] for i in range(150)} == {500}
+
+
 def test_vectors_found_by_brute_force(spark):
     rng = np.random.default_rng(0)
     data = rng.normal(size=(600, 20))
@@ -146,6 +160,7 @@ def test_quality_rules_count_and_judge(spark):
 def test_mix_keeps_targets_and_reruns_agree(spark):
     rows = [(i, prose(i, 20 + i % 50), "abc"[i % 3]) for i in range(900)] + ODD
     mixed = mixing.mix(table(spark, rows).withColumn("size", F.lit(1)))
+    assert mixing.mix(table(spark, rows).withColumns({c: F.lit(1) for c in ("_id", "_text", "_key", "_from", "digest")})).count() == len(rows)
     once = sorted(map(str, mixed.collect()))
     assert len(once) == len(rows) and once == sorted(map(str, mixing.mix(table(spark, rows).withColumn("size", F.lit(1))).collect()))
     sums = mixed.where("source = 'c'").agg(F.sum(F.col("mix_copies") * F.col("mix_size")), F.first("mix_target")).first()
@@ -174,9 +189,9 @@ def test_pairs_tell_where_single_terms_do_not():
 def test_languages_by_profile(spark):
     rows = [("en", "the cat and the other thing with that"), ("fr", "le chat et les autres choses avec cela"), (None, "x"), ("en", None)]
     profiles = rank_profiles.pack_profiles(rank_profiles.learn_profiles(spark.createDataFrame(rows, "lang string, text string")))
-    asked = spark.createDataFrame([("the thing and that",), ("les choses et le chat",), ("12 !",), (None,), ("",)], "text string")
+    asked = spark.createDataFrame([("the thing and that",), ("les choses et le chat",), ("12 !",), (None,), ("",), ("½ ² ①",)], "text string")
     got = [r["p"]["lang_pred"] for r in asked.select(rank_profiles.identify(F.col("text"), profiles).alias("p")).collect()]
-    assert got == ["en", "fr", "und", "und", "und"]
+    assert got == ["en", "fr", "und", "und", "und", "und"]
 
 
 def test_pipeline_on_odd_rows(spark, tmp_path):

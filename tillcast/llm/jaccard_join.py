@@ -8,30 +8,31 @@ and some are indexed with each shingle left out in turn as well: such a segment
 only fails by two differences, so it counts twice.  A cost weighs how
 many rows the index gets against how often small segments meet by chance.
 
-Matches then meet in groups.  A small bitmap of each set bounds from below how
-far two sets differ, which drops what has no near set in its group.  The
-rest is verified on the whole sets, and only links that join two components
-are passed on, so large groups of near copies stay small in rows.
+Matches then meet in groups, first with one set that stands for the group, so the
+work grows with a group's size.  Only sets that do not link with it are compared with all
+others.  Either time a small bitmap of each set bounds from below how far two
+sets differ, which saves most comparisons, and the rest is verified on the
+whole sets.
 """
 
 from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.word_hashes import mix, word_hashes
 
 #: What a segment of at most one shingle costs, in index rows.
 CHANCE_COST = 20
-#: Sets compared in one task; larger groups are dealt out in pairs of shards.
-SHARD = 2048
+#: Bitmaps, and shingles in whole sets, that one part of a group holds; larger groups are dealt out.
+BITMAPS, SHINGLES = 2048, 600_000
 #: Up to so many ids (16 MB) are sent to every executor; more are joined by a shuffle.
 FEW_IDS = 2_000_000
 
@@ -126,17 +127,14 @@ def parity(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount(mix(shingles, 1) % np.uint64(bits), minlength=bits) & 1).astype(np.uint8).tobytes()
 
 
-def with_near_set(bitmaps: list[bytes], sizes: np.ndarray, threshold: int) -> np.ndarray:
-    """Which sets may have a similar one among the others, by their bitmaps."""
+def may_be_similar(bitmaps: list[bytes], sizes: np.ndarray, asked: np.ndarray, threshold: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of some asked sets at a time, with a table of which sets may be similar to them by their bitmaps."""
     width = min(map(len, bitmaps)) // 8
     folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, width), axis=0) for b in bitmaps])
-    near = np.zeros(len(sizes), bool)
-    for at in range(0, len(sizes), 64):
-        rows = slice(at, at + 64)
+    for at in range(0, len(asked), 64):
+        rows = asked[at:at + 64]
         apart = np.bitwise_count(folded[rows, None] ^ folded[None]).sum(-1, dtype=np.int64)
-        similar = apart * (100 + threshold) <= (sizes[rows, None] + sizes) * (100 - threshold)
-        near[rows] |= similar.sum(1) > 1  # each set is near itself
-    return near
+        yield rows, apart * (100 + threshold) <= (sizes[rows, None] + sizes) * (100 - threshold)
 
 
 def _lists(parts: list[np.ndarray]) -> pa.ListArray:
@@ -189,62 +187,113 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", shingles("text").alias("shingles"))
 
 
-def joining_links(ids: np.ndarray, sets: list[np.ndarray], threshold: int, first: int) -> list[tuple[int, int]]:
-    """Links among sets, one for each two components that they join.
+def joining_links(ids: np.ndarray, sets: list[np.ndarray], group: np.ndarray, asked: np.ndarray, threshold: int) -> list[tuple[int, int]]:
+    """Links of the asked sets, one for each two groups that they join.
 
-    Set ``first`` is compared with all; of the others only those that it does
-    not link with are, as links within a component add nothing.
+    Sets of one number in ``group`` are known to be connected.  Group 0 is the
+    one of the center; an asked set in it needs no more links, as others find it.
     """
     _, tokens = np.unique(np.concatenate(sets), return_inverse=True)
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    group, links = np.arange(len(sets)), []
+    group, links = group.copy(), []
     present = np.zeros(tokens.max() + 1, np.int32)
-    for at in [first, *(i for i in range(len(sets)) if i != first)]:
-        if at != first and group[at] == group[first]:
+    for at in asked:
+        if group[at] == 0:
             continue
         own = tokens[starts[at]:starts[at] + sizes[at]]
         present[own] = 1
         shared = np.add.reduceat(present[tokens], starts)
         present[own] = 0
         similar = 100 * shared >= threshold * (sizes + sizes[at] - shared)
-        for other in np.unique(group[similar]):
-            if other != group[at]:
-                links.append((int(ids[at]), int(ids[np.flatnonzero(similar & (group == other))[0]])))
-                group[group == other] = group[at]
+        near = np.unique(group[similar])
+        for other in near[near != group[at]]:
+            links.append((int(ids[at]), int(ids[np.flatnonzero(similar & (group == other))[0]])))
+            old, new = (other, group[at]) if other else (group[at], 0)  # group 0 comes first
+            group[group == old] = new
     return links
 
 
-def _dealt(members: DataFrame, values: DataFrame) -> DataFrame:
-    """Members of each group with their values, so that any two meet in one part of at most two shards."""
-    sized = (members.groupBy("center").agg(F.count("*").alias("n"))
-             .select("center", F.ceil(F.col("n") / SHARD).cast("int").alias("shards")))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("shards")).cast("int")
-    return (members.join(sized, "center").withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-            .select("center", "doc_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+def _parts(amount: Column, limit: int) -> Column:
+    return F.greatest(F.lit(1), F.ceil(amount / limit)).cast("int")
+
+
+def _each(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _with_center(members: DataFrame, values: DataFrame, amount: Column, limit: int) -> DataFrame:
+    """Members of each group with their values, dealt into parts; the center is in all of them."""
+    sized = members.groupBy("center").agg(_parts(F.sum(amount), limit).alias("parts"))
+    own = F.array(F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+    place = F.when(F.col("doc_id") == F.col("center"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own)
+    return (members.select("center", "doc_id").join(sized, "center").select("center", "doc_id", F.explode(place).alias("part"))
             .join(values, "doc_id"))
 
 
-def _near_members(members: DataFrame, bitmaps: DataFrame, threshold: int) -> DataFrame:
-    """The members that may be similar to another one of their group."""
+def _with_open(members: DataFrame, values: DataFrame, amount: Column, limit: int) -> DataFrame:
+    """Members with their values, dealt so that each ``open`` one is ``asked`` once beside every other member."""
+    sized = members.groupBy("center").agg(_parts(F.sum(amount), limit).alias("parts"),
+                                          _parts(F.sum(F.when(F.col("open"), amount)), limit).alias("turns"))
+    dealt = members.select("center", "doc_id", "open").join(sized, "center")
+    spread = F.xxhash64("doc_id")
+    held = dealt.select("center", "doc_id", "open", F.lit(False).alias("asked"), F.pmod(spread, F.col("parts")).cast("int").alias("part"),
+                        _each("turns").alias("turn"))
+    asked = dealt.where("open").select("center", "doc_id", "open", F.lit(True).alias("asked"), _each("parts").alias("part"),
+                                       F.pmod(spread, F.col("turns")).cast("int").alias("turn"))
+    return held.union(asked).join(values, "doc_id")
+
+
+def _linked_to_center(members: DataFrame, bitmaps: DataFrame, sets_of: Callable[[DataFrame], DataFrame], threshold: int) -> DataFrame:
+    """``center, doc_id``: members similar to their group's center."""
 
     def near(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.loc[with_near_set(list(rows["bitmap"]), rows["n_shingles"].to_numpy(), threshold), ["center", "doc_id"]]
+        first = np.flatnonzero(rows["doc_id"] == rows["center"])
+        found = np.zeros(len(rows), bool)
+        for _, similar in may_be_similar(list(rows["bitmap"]), rows["n_shingles"].to_numpy(), first, threshold):
+            found |= similar.any(0)
+        return rows.loc[found, ["center", "doc_id", "n_shingles"]]
 
-    return (_dealt(members, bitmaps).groupBy("center", "low", "high").applyInPandas(near, "center long, doc_id long")
-            .distinct().checkpoint())
+    def verify(rows: pd.DataFrame) -> pd.DataFrame:
+        own = rows["doc_id"] == rows["center"]
+        found = np.zeros(len(rows), bool)
+        for center in rows.loc[own, "shingles"]:
+            sizes = rows["shingles"].map(len)
+            shared = np.array([np.isin(s, center, assume_unique=True).sum() for s in rows["shingles"]])
+            found |= (100 * shared >= threshold * (sizes + len(center) - shared)).to_numpy()
+        return rows.loc[found & ~own, ["center", "doc_id"]]
+
+    close = (_with_center(members, bitmaps, F.lit(1), BITMAPS).groupBy("center", "part")
+             .applyInPandas(near, "center long, doc_id long, n_shingles long").distinct().checkpoint())
+    busy = close.where("center <> doc_id").select("center").distinct()
+    close = close.join(busy, "center", "left_semi")
+    return (_with_center(close, sets_of(close), F.col("n_shingles"), SHINGLES).groupBy("center", "part")
+            .applyInPandas(verify, "center long, doc_id long").distinct().checkpoint())
 
 
-def _verified(members: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """``a, b``: links between members of each group, enough to connect what is connected."""
+def _linked_otherwise(members: DataFrame, bitmaps: DataFrame, sets_of: Callable[[DataFrame], DataFrame], threshold: int) -> DataFrame:
+    """``a, b``: links of the ``open`` members, those not similar to the center, with any others."""
+
+    def near(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, found = rows["doc_id"].to_numpy(), np.zeros(len(rows), bool)
+        for asked, similar in may_be_similar(list(rows["bitmap"]), rows["n_shingles"].to_numpy(), np.flatnonzero(rows["asked"]), threshold):
+            similar &= ids[asked, None] != ids
+            found[asked] |= similar.any(1)
+            found |= similar.any(0)
+        return rows.loc[found, ["center", "doc_id", "open", "n_shingles"]]
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("doc_id", ignore_index=True)
+        rows = rows.sort_values(["doc_id", "asked"], ignore_index=True)
         sets = [np.asarray(s).view(np.uint64) for s in rows["shingles"]]
-        return pd.DataFrame(joining_links(rows["doc_id"].to_numpy(), sets, threshold, 0), columns=["a", "b"], dtype="int64")
+        group = np.where(rows["open"], np.arange(1, len(rows) + 1), 0)
+        links = joining_links(rows["doc_id"].to_numpy(), sets, group, np.flatnonzero(rows["asked"]), threshold)
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return _dealt(members, sets).groupBy("center", "low", "high").applyInPandas(verify, "a long, b long").distinct()
+    part = ["center", "part", "turn"]
+    close = (_with_open(members, bitmaps, F.lit(1), BITMAPS).groupBy(*part)
+             .applyInPandas(near, "center long, doc_id long, open boolean, n_shingles long").distinct().checkpoint())
+    return (_with_open(close, sets_of(close), F.col("n_shingles"), SHINGLES).groupBy(*part)
+            .applyInPandas(verify, "a long, b long").distinct())
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -293,12 +342,22 @@ def similar_groups(docs: DataFrame, width: int = 4, threshold: int = 85) -> Data
                .select("center", "doc_id").distinct().checkpoint())
     members = members.union(members.select("center", F.col("center").alias("doc_id")).distinct())
     bitmaps = usable.select("doc_id", "n_shingles", "bitmap").join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
-    members = _near_members(members, bitmaps, threshold)
-    texts = docs.join(_sent(members.select("doc_id").distinct()), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+
+    def sets_of(some: DataFrame) -> DataFrame:
+        texts = docs.join(_sent(some.select("doc_id").distinct()), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+        return _sets(texts, width)
+
+    linked = _linked_to_center(members, bitmaps, sets_of, threshold)
+    state = members.join(linked.withColumn("linked", F.lit(True)), ["center", "doc_id"], "left").select(
+        "center", "doc_id", (F.col("linked").isNull() & (F.col("center") != F.col("doc_id"))).alias("open"))
+    # Two members are settled by now, more are not if one of them is open.
+    unsettled = state.groupBy("center").agg(F.count("*").alias("n"), F.max("open").alias("any")).where("any AND n > 2").select("center")
+    others = _linked_otherwise(state.join(unsettled, "center", "left_semi"), bitmaps, sets_of, threshold)
+    links = linked.select(F.col("center").alias("a"), F.col("doc_id").alias("b")).union(others)
     several = (classed.groupBy("doc_id").agg(F.min("class_id").alias("b"), F.max("class_id").alias("last"))
                .where("b <> last"))  # ids whose rows differ in their shingles
     same_id = classed.join(several, "doc_id").select(F.col("class_id").alias("a"), "b")
-    roots = connected(_verified(members, _sets(texts, width), threshold).union(same_id))
+    roots = connected(links.union(same_id))
     found = classes.join(roots, F.col("class_id") == F.col("node"), "left") \
         .select(*marks, F.coalesce("root", "class_id").alias("component_id"))
     return (index.join(found, marks, "left")
