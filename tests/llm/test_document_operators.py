@@ -65,8 +65,7 @@ def test_similar_groups_equal_all_pairs(spark):
 
 
 def test_large_groups_of_near_copies(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BITMAPS", 20)
-    monkeypatch.setattr(jaccard_join, "SHINGLES", 1500)  # parts of some twenty sets
+    monkeypatch.setattr(jaccard_join, "SHARD", 20)
     rng, rows, text = random.Random(2), [], prose(7, 60).split()
     for copy in range(150):  # a chain: each copy is near the one before, the last is far from the first
         if copy % 3 == 0:
