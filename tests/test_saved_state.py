@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tillcast.operators import arima, model_choice, series_models
+from tillcast.operators import arima, ml, model_choice, series_models, timeseries
 from tillcast.operators.trend import guarded, plain
 from tillcast.plans import evaluation, forecasts, reports
 from tillcast.sources import stores
@@ -97,6 +97,10 @@ def test_backtest_errors_follow_from_the_days(spark, shop):
         errors = measure(actual[f"{name}_backtest"], predicted[f"{name}_backtest"])
         assert row["n_test"] == len(actual[f"{name}_backtest"])
         assert np.allclose([row[k] for k in ("rmse", "mae", "r2", "mape")], [errors[k] for k in ("rmse", "mae", "r2", "mape")])
+    stock = ml.backtest_stock(timeseries.daily_stock_features(reports.read_sales(spark, shop)), trees=FEW_TREES).first()
+    e = days[days["backtest"] == "inventory_backtest"]["residual"]
+    assert stock["n_test"] == len(e) and abs(stock["mae"] - e.abs().mean()) < 0.006
+    assert stock["n_train"] == (stock["n_train"] + stock["n_test"]) * 4 // 5
     e = days[days["backtest"] == "reservations_backtest"]["residual"]
     assert forecasts.reservations_backtest(spark, shop).first()["rmse"] == round(float(np.sqrt(np.mean(e ** 2))), 2)
 
