@@ -14,7 +14,8 @@ import pytest
 from tillcast.session import build_session
 
 TABLES = ("daily_sales", "upload_log", "product_forecast", "inventory_prediction",
-          "model_metric", "saved_models", "saved_tree", "reorder_lead_time", "stream_totals_log")
+          "model_metric", "saved_models", "saved_tree", "reorder_lead_time", "stream_totals_log",
+          "lineitem", "orders")
 
 
 def data_root() -> str:
