@@ -133,7 +133,7 @@ def test_pseudonyms_of_neighbouring_values(spark):
     card, phone, host = "4111 1111 1111 1111", "+1 (826) 555-4081", "190.137.223.204"
     local, other, abroad = "555-123-4567", "555-987-6543", "+44 20 7946 0958"
     iban, day = "ES91 2100 0418 4502 0005 1332", "1984-02-29"
-    alone = [card, phone, host, local, other, abroad, iban, day, "jo.doe7@mail.example.com"]
+    alone = [card, phone, host, local, other, abroad, iban, day, "jo.doe7@mail.example.com", "020 7946 0321", "123-45-6789", "555.123.9999"]
     rows = [[v] for v in alone] + [[a, b] for a in alone for b in alone] + [["1234", card], [card, "12/25"], [card, "123", phone]]
     docs = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "id long, text string")
     got = {r["id"]: r["p"] for r in docs.select("id", pseudonyms.pseudonymise(F.col("text"), "k").alias("p")).collect()}
@@ -143,6 +143,38 @@ def test_pseudonyms_of_neighbouring_values(spark):
         assert got[i] == (" ".join(new.get(v, v) for v in row), sum(v in new for v in row)), row
 
 
+def test_pseudonyms_of_local_forms_are_linked(spark):
+    # all values are made up for this test
+    values = ["555-123-4567", "555.123.4567", "5551234567", "123-45-6789", "020 7946 0958", "0161 496 0000", "2020/12/10", "2020-12-10", "10/12/2020"]
+    kept = ["1700000000", "1.2.3", "100 200 300", "2020/13/45", "1.555.123.4567"]
+    docs = spark.createDataFrame([(f"on {v}, yes",) for v in values + kept], "text string")
+    got = {r["text"][3:-5]: r["p"] for r in docs.select("text", pseudonyms.pseudonymise(F.col("text"), "k").alias("p")).collect()}
+    assert all(got[v]["n_values"] == 1 and v not in got[v]["text"] for v in values)
+    assert all(got[v] == (f"on {v}, yes", 0) for v in kept)
+    digits = {v: "".join(c for c in got[v]["text"] if c.isdigit()) for v in values}
+    assert digits["555-123-4567"] == digits["555.123.4567"] == digits["5551234567"]
+    assert digits["2020/12/10"] == digits["2020-12-10"]
+
+
+def test_pseudonyms_in_long_runs_of_numbers(spark):
+    """A run of numbers is cut into stretches; a value across the cut is still found, and found once."""
+    # all values are made up for this test
+    card = "4111 1111 1111 1111"
+    texts = [" ".join(["12"] * n + [card] + ["12"] * m) for n, m in ((0, 0), (3, 9), (40, 2), (41, 60), (500, 500))]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", pseudonyms.pseudonymise(F.col("text"), "k").alias("p")).collect()
+    new = rows[0]["p"]["text"]
+    for r in rows:
+        assert len(r["p"]["text"]) == len(r["text"]) and card not in r["p"]["text"]
+    assert new != card and rows[1]["p"]["text"].count("12 ") >= 3
+
+
+def test_no_key_stands_in_the_code(monkeypatch):
+    monkeypatch.delenv("PSEUDONYM_KEY", raising=False)
+    assert pseudonyms.secret_key() != pseudonyms.secret_key()
+    monkeypatch.setenv("PSEUDONYM_KEY", "made up for this test")
+    assert pseudonyms.secret_key() == "made up for this test"
+
+
 def test_number_permutation_is_one_to_one(spark):
     got = spark.range(30).select(pseudonyms.permute_number(F.col("id"), "k", "t", 5, 6).alias("x")).collect()
     assert sorted(r["x"] for r in got) == list(range(30))

@@ -10,13 +10,16 @@ a date.  As equal values get equal pseudonyms, documents stay linked by them.
 | iban | checksum modulo 97 | all but the country; the checksum is computed anew |
 | date | a real day from 1900 on, for 73,000 days | the day |
 | ip | four numbers up to 255 | all four |
-| phone | international or bracketed form, or 3-3-4 digits | all but the country code |
+| phone | international or bracketed form, 3-3-4 digits with hyphens, dots or none, or groups after a leading 0 | all but the country code |
+| social security | 3-2-4 digits with hyphens | all digits |
 | email | form | the part before the @ |
 | secret | a value of 8 characters or more after password, token and the like | the value |
 """
 
 from __future__ import annotations
 
+import os
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -26,7 +29,10 @@ ROUNDS = 10
 _DAYS = (250, 292)  # 73,000 days as two digits of a mixed radix
 _SECRET = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key)["']?[ \t]*[=:][ \t]*["']?"""
 _ISO_DATE = r"\d{4}-\d{2}-\d{2}(?!\d)"
-_LOCAL_PHONE = r"(?:\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d)"
+#: Phones without a country code, and social security numbers, which are told apart by their groups alone.
+_LOCAL_PHONE = r"(?:\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{2,3}-\d{4}|[2-9]\d{9}|0[1-9]\d?[ \-]\d{3,4}[ \-]?\d{3,4}(?!-\d))(?!\d)"
+#: An area code of four digits looks like the last group of another phone, so it ends none.
+_LONG_AREA = r"0[1-9]\d\d[ \-]\d{3}[ \-]?\d{3,4}(?!-?\d)"
 #: Card numbers in their own groups: 4-4-4-4 with up to 3 more, 4-6-5, 4-6-4 or in one piece.
 _CARDS = (r"\d{4}([ \-])\d{4}\1\d{4}\1\d{4}(?!\d)", r"\d{4}([ \-])\d{4}\1\d{4}\1\d{4}\1\d{1,3}(?!\d)",
           r"\d{4}([ \-])\d{6}\1\d{4,5}(?!\d)", r"\d{13,19}(?!\d)")
@@ -36,7 +42,7 @@ _SPACE = _GAP + r"(?!\d{4}[ \-]\d{4}[ \-]\d{4}[ \-]\d{4}(?!\d)|\d{4}[ \-]\d{6}[
 #: Cards in other groups: all digits that follow each other, or 16 of them.
 _LOOSE_CARDS = tuple(r"\d(?:(?:" + _SPACE + r"|-)?\d){" + n + r"}(?!\d)" for n in ("12,18", "15"))
 #: North American numbers have 3-3-4 digits; in others no group follows a space once hyphens have begun.
-_PHONE = (r"(?:\+1[ \-]?(?:\(\d{3}\)|\d{3})[ \-]?\d{3}[ \-]?\d{4}(?!\d)|" + _LOCAL_PHONE + r"|\+\d{1,3}[ \-]?(?:\(\d{1,4}\)|\d{1,4})"
+_PHONE = (r"(?:\+1[ \-]?(?:\(\d{3}\)|\d{3})[ \-]?\d{3}[ \-]?\d{4}(?!\d)|" + _LOCAL_PHONE + "|" + _LONG_AREA + r"|\+\d{1,3}[ \-]?(?:\(\d{1,4}\)|\d{1,4})"
           r"(?:(?:(?:" + _GAP + r")?\d{2,4}){1,3}(?:-\d{2,4}){1,3}|(?:(?:" + _GAP + r")?\d{2,4}){2}(?:(?:" + _SPACE + r")?\d{2,4}){0,2}"
           r"|(?:-\d{2,4}){2,4})(?!\d))")
 #: Countries by the length of their account numbers.
@@ -48,12 +54,13 @@ FORMS = {
     "secret": _SECRET + r"[A-Za-z0-9+/_\-]{8,}",
     "email": r"[A-Za-z0-9._%+\-]++@(?:[A-Za-z0-9\-]+\.)+[A-Za-z]{2,}",
     "iban": "(?:" + "|".join(rf"(?:{c})\d{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in _IBANS.items()) + ")(?![A-Za-z0-9])",
-    "date": r"(?:\d{4}-\d{2}-\d{2}|\d{2}[.]\d{2}[.]\d{4}|\d{2}/\d{2}/\d{4})(?!\d)",
+    "date": r"(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}[.]\d{2}[.]\d{4}|\d{2}/\d{2}/\d{4})(?!\d)",
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
+    "dotted phone": r"\d{3}\.\d{3}\.\d{4}(?!\.?\d)",
 }
 _GROUP = r"(?:\+?\d++|\(\d{1,4}\))"
 #: Digit groups in a row, 6 digits at least: one or more dates, phones and cards, or none.
-NUMBERS = (r"(?=(?:[ ()+\-]{0,3}\d){6})" + _GROUP + r"(?:(?:-| (?!" + "|".join(FORMS[k] for k in ("email", "date", "ip")) + "))?"
+NUMBERS = (r"(?=(?:[ ()+\-]{0,3}\d){6})" + _GROUP + r"(?:(?:-| (?!" + "|".join(FORMS[k] for k in ("email", "date", "ip", "dotted phone")) + "))?"
            + _GROUP + ")*+")
 #: A value starts where no word or number is under way.
 ANY = r"(?<![A-Za-z0-9.%+\-])(?:" + "|".join([*FORMS.values(), NUMBERS]) + ")"
@@ -61,6 +68,11 @@ ANY = r"(?<![A-Za-z0-9.%+\-])(?:" + "|".join([*FORMS.values(), NUMBERS]) + ")"
 _LONGEST = 48
 
 
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _draw(key: str, kind: str, turn: Column, other: Column) -> Column:
     """The round function: 128 hexadecimal digits that depend on the key and the other half."""
     return F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), turn.cast("string"), other.cast("string")).cast("binary"), 512)
@@ -73,7 +85,7 @@ def _number(digits: Column) -> Column:
 def _shifted(half: Column, drawn: Column) -> Column:
     """Each letter or digit moved on within its own kind by what was drawn for its place."""
 
-    def move(c: Column, i: Column) -> Column:
+    def move(c: Column, i: Column, drawn: Column) -> Column:
         by = _number(F.substr(drawn, F.lit(1) + F.lit(4) * (i % 32), F.lit(4)))
 
         def within(first: str, size: int) -> Column:
@@ -82,7 +94,7 @@ def _shifted(half: Column, drawn: Column) -> Column:
         return (F.when(c.between("0", "9"), within("0", 10)).when(c.between("a", "z"), within("a", 26))
                 .when(c.between("A", "Z"), within("A", 26)).otherwise(c))
 
-    return F.array_join(F.transform(F.split(half, ""), move), "")
+    return _given(drawn, lambda d: F.array_join(F.transform(F.split(half, ""), lambda c, i: move(c, i, d)), ""))
 
 
 def permute_text(value: Column, key: str, kind: str) -> Column:
@@ -129,27 +141,29 @@ def _mod97(text: Column) -> Column:
 def _refit(form: Column, value: Column) -> Column:
     """Put the letters and digits of ``value`` where ``form`` has some; separators stay."""
 
-    def place(c: Column, i: Column) -> Column:
+    def place(c: Column, i: Column, value: Column) -> Column:
         nth = F.length(F.regexp_replace(F.substr(form, F.lit(1), i + 1), "[^A-Za-z0-9]", ""))
         return F.when(c.rlike("[A-Za-z0-9]"), F.substr(value, nth, F.lit(1))).otherwise(c)
 
-    return F.array_join(F.transform(F.split(form, ""), place), "")
+    return _given(value, lambda v: F.array_join(F.transform(F.split(form, ""), lambda c, i: place(c, i, v)), ""))
 
 
 def _card(found: Column, key: str) -> Column:
     digits = F.regexp_replace(found, "[^0-9]", "")
     body = permute_text(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
-    check = (10 - luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10
-    return F.when(luhn_sum(digits) % 10 == 0, _refit(found, F.concat(body, check.cast("string"))))
+    whole = _given(body, lambda b: F.concat(b, ((10 - luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))
+    return F.when(luhn_sum(digits) % 10 == 0, _refit(found, whole))
 
 
 def _iban(found: Column, key: str) -> Column:
     plain = F.replace(found, F.lit(" "), F.lit(""))
     country, body = F.substr(plain, F.lit(1), F.lit(2)), F.substr(plain, F.lit(5))
-    new = permute_text(body, key, "iban")
-    check = F.lpad((98 - _mod97(F.concat(new, country, F.lit("00")))).cast("string"), 2, "0")
+
+    def whole(new: Column) -> Column:
+        return F.concat(country, F.lpad((98 - _mod97(F.concat(new, country, F.lit("00")))).cast("string"), 2, "0"), new)
+
     valid = _mod97(F.concat(body, F.substr(plain, F.lit(1), F.lit(4)))) == 1
-    return F.when(valid, _refit(found, F.concat(country, check, new)))
+    return F.when(valid, _refit(found, _given(permute_text(body, key, "iban"), whole)))
 
 
 def _date(found: Column, key: str) -> Column:
@@ -158,7 +172,7 @@ def _date(found: Column, key: str) -> Column:
         new = F.date_add(F.lit("1900-01-01").cast("date"), permute_number(day, key, "date", *_DAYS).cast("int"))
         return F.when(day.between(0, _DAYS[0] * _DAYS[1] - 1), F.date_format(new, pattern))
 
-    first_day = F.coalesce(in_form("dd/MM/yyyy"), in_form("MM/dd/yyyy"))
+    first_day = F.when(found.rlike("^[0-9]{4}"), in_form("yyyy/MM/dd")).otherwise(F.coalesce(in_form("dd/MM/yyyy"), in_form("MM/dd/yyyy")))
     return (F.when(found.contains("-"), in_form("yyyy-MM-dd")).when(found.contains("."), in_form("dd.MM.yyyy"))
             .otherwise(first_day))
 
@@ -167,8 +181,8 @@ def _ip(found: Column, key: str) -> Column:
     parts = F.transform(F.split(found, r"\."), lambda x: x.cast("long"))
     whole = F.aggregate(parts, F.lit(0).cast("long"), lambda a, b: a * 256 + b)
     new = permute_number(whole, key, "ip", 65536, 65536)
-    octets = [(F.shiftright(new, by) % 256).cast("string") for by in (24, 16, 8, 0)]
-    return F.when(F.array_max(parts) <= 255, F.concat_ws(".", *octets))
+    octets = _given(new, lambda n: F.concat_ws(".", *((F.shiftright(n, by) % 256).cast("string") for by in (24, 16, 8, 0))))
+    return F.when(F.array_max(parts) <= 255, octets)
 
 
 def _after(prefix: str, kind: str) -> Callable[[Column, str], Column]:
@@ -199,6 +213,16 @@ def _first_number(ahead: Column) -> Column:
     return F.coalesce(F.get(found, F.lit(0)), F.lit(""))
 
 
+def _stretches(items: Column) -> Column:
+    """An array cut into about as many parts as each has items.
+
+    A text put together by stretches is copied once for each of them, not for each item.
+    """
+    step = F.ceil(F.sqrt(F.size(items))).cast("int")
+    starts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.greatest(step, F.lit(1))))
+    return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.slice(items, i, F.greatest(step, F.lit(1))))
+
+
 def _parts(found: Column) -> Column:
     """A match cut into its values and what stands between them.
 
@@ -215,14 +239,20 @@ def _parts(found: Column) -> Column:
         return F.struct(F.greatest(covered - F.length(x["group"]), F.lit(0)).alias("covered"),
                         F.concat(s["cut"], F.lit("|"), value, F.lit("|"), F.substr(x["group"], covered + 1)).alias("cut"))
 
-    cut = F.aggregate(firsts, F.struct(F.lit(0).alias("covered"), F.lit("").alias("cut")), add, lambda s: F.split(s["cut"], "[|]"))
+    def add_stretch(s: Column, stretch: Column) -> Column:
+        start = F.struct(s["covered"].alias("covered"), F.lit("").alias("cut"))
+        return _given(F.aggregate(stretch, start, add),
+                      lambda t: F.struct(t["covered"].alias("covered"), F.concat(s["cut"], t["cut"]).alias("cut")))
+
+    cut = _given(firsts, lambda x: F.aggregate(_stretches(x), F.struct(F.lit(0).alias("covered"), F.lit("").alias("cut")),
+                                               add_stretch, lambda s: F.split(s["cut"], "[|]")))
     return F.when(found.rlike("^(?:" + NUMBERS + ")$"), cut).otherwise(F.array(found))
 
 
 def _exchanged(found: Column, key: str) -> Column:
     """The pseudonym of one value; null where it is no valid one of its form."""
     ways = {"secret": _after(_SECRET, "secret"), "email": _email, "iban": _iban, "date": _date, "ip": _ip,
-            "card": _card, "phone": _after(r"\+\d{1,3}(?=[ (\-])", "phone")}
+            "card": _card, "phone": _after(r"\+\d{1,3}(?=[ (\-])", "phone"), "dotted phone": _after("", "phone")}
     forms = FORMS | {"card": r"\d(?:[ \-]?\d){12,18}", "phone": _PHONE}
     out = F.lit(None).cast("string")
     for kind, way in reversed(ways.items()):
@@ -230,6 +260,14 @@ def _exchanged(found: Column, key: str) -> Column:
     return out
 
 
+def secret_key() -> str:
+    """The key in ``PSEUDONYM_KEY``, or a new one that nobody knows.
+
+    With a new key equal values are linked within one run, but not with other runs.
+    """
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+
+
 def pseudonymise(text: Column, key: str) -> Column:
     """``text`` with its personal values exchanged, and ``n_values``, how many were.
 
@@ -246,5 +284,5 @@ def pseudonymise(text: Column, key: str) -> Column:
         return F.struct(F.array_join(F.zip_with(gaps, F.concat(values, F.array(F.lit(""))), lambda gap, value: F.concat(gap, value)), "").alias("text"),
                         F.size(F.filter(F.flatten(pairs), lambda p: p["new"].isNotNull())).cast("long").alias("n_values"))
 
-    changed = F.element_at(F.transform(F.array(pairs), joined), 1)
+    changed = _given(pairs, joined)
     return F.when(text.rlike(ANY), changed).otherwise(F.struct(text.alias("text"), F.lit(0).cast("long").alias("n_values")))
