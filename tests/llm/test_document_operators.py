@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -244,3 +246,13 @@ def test_pipeline_on_odd_rows(spark, tmp_path):
         if name == "n-gram Jaccard join":
             assert {i for i, _, _ in good[1:]} <= ids and len(ids & {200, 300, 301, 302, 303, 304}) == 1
     assert docs.where("size(ids) < 1").count() == 0
+
+
+def test_words_for_profiles_are_letters_only_and_found_fast():
+    assert rank_profiles._words("Ab1c ½x ²é_ü ①") == ["ab", "c", "x", "é", "ü"]
+    text = prose(9, 100_000)
+    began = time.process_time()
+    plain = re.findall(r"\w+", text.lower())
+    middle = time.process_time()
+    assert len(rank_profiles._words(text)) == len(plain)
+    assert time.process_time() - middle < 5 * (middle - began)

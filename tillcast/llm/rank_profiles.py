@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LONGEST, EDGE, RANKS = 4, ord("_"), 300
-#: Signs such as ½, ² and ① count as word characters, but they are no letters.
-_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha())
-_LETTERS = re.compile(rf"[^\W\d_{_SIGNS}]+")
+#: Letters, and signs such as ½, ² and ①, which count as word characters.
+_RUNS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 
 
@@ -42,7 +41,11 @@ def _grams(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _words(text: str) -> list[str]:
-    return _LETTERS.findall(text.lower())
+    """Runs of letters.  A pattern that names every sign takes ten times as long, so the few runs with one are cut here."""
+    runs = _RUNS.findall(text.lower())
+    if not runs or "".join(runs).isalpha():
+        return runs
+    return [word for run in runs for word in ([run] if run.isalpha() else "".join(c if c.isalpha() else " " for c in run).split())]
 
 
 def gram_counts(words: Counter) -> tuple[np.ndarray, np.ndarray]:
