@@ -6,6 +6,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -256,3 +257,12 @@ def test_words_for_profiles_are_letters_only_and_found_fast():
     middle = time.process_time()
     assert len(rank_profiles._words(text)) == len(plain)
     assert time.process_time() - middle < 5 * (middle - began)
+
+
+def test_byte_network_needs_little_memory_for_many_texts():
+    net, text = byte_network.fit([], []), prose(10, 1_000).encode()
+    tracemalloc.start()
+    byte_network.probabilities(net, [text] * 500)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64e6

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 CHANNELS, STEP, FILTERS, REACH = 8, 8, 32, 32
 #: Training steps at least, however few the texts.
 LEAST_STEPS = 400
-#: Bytes that go through the filters at once.
-CHUNK = 1 << 21
+#: Bytes that go through the filters at once; each takes about 100 bytes of memory on the way.
+CHUNK = 1 << 18
 
 
 @dataclass
