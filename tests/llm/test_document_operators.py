@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillcast.llm import (byte_network, column_scan, context_tree, jaccard_join, mixing, piece_codec, pseudonyms,
+from tillcast.llm import (byte_network, column_scan, context_tree, jaccard_join, jobs, mixing, piece_codec, pseudonyms,
                           quality_rules, rank_profiles, term_pairs)
 
 WORDS = ["river", "stone", "light", "paper", "garden", "window", "market", "silver", "morning", "bridge", "letter", "orange"]
@@ -266,3 +266,12 @@ def test_byte_network_needs_little_memory_for_many_texts():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 64e6
+
+
+def test_quality_rules_trust_every_document_labelled_good(spark, tmp_path, monkeypatch):
+    spark.range(25_000).selectExpr("id AS doc_id", "'a b' AS text").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(25_000).selectExpr("id AS doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    seen, learn = [], quality_rules.learn_ratios
+    monkeypatch.setattr(quality_rules, "learn_ratios", lambda docs, ids: seen.append(ids.count()) or learn(docs, ids))
+    assert jobs.quality_rules(spark, str(tmp_path)).count() == 25_000
+    assert seen == [25_000]

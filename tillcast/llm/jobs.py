@@ -18,8 +18,6 @@ from tillcast.llm.common import in_fold, labelled_sample, read_table
 SURE = 0.7
 #: Labelled documents that a classifier is fitted on, at most about.
 FIT_ROWS = 6_000
-#: Documents labelled good that stand for trusted text, at most about.
-TRUSTED_ROWS = 20_000
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -95,9 +93,7 @@ def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule counts of each document and whether it reads like the documents labelled good."""
     docs = read_table(spark, base_dir, "documents")
     good = read_table(spark, base_dir, "labels").where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    share = min(1.0, TRUSTED_ROWS / max(1, good.count()))
-    trusted = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
-    return rules.judge(docs, rules.learn_ratios(docs, trusted))
+    return rules.judge(docs, rules.learn_ratios(docs, good))
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:

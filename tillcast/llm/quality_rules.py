@@ -28,11 +28,10 @@ def slots(tokens: Column) -> Column:
 def learn_ratios(docs: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
     """The log ratio of each slot's share among trusted documents and among all.
 
-    ``trusted_ids`` holds distinct ``doc_id`` values, few enough to broadcast.
-    The result has ``SLOTS`` values, whatever the input; without a trusted
-    document all are 0.
+    ``trusted_ids`` holds distinct ``doc_id`` values, however many.  The result
+    has ``SLOTS`` values, whatever the input; without a trusted document all are 0.
     """
-    marked = docs.select("doc_id", "text").join(F.broadcast(trusted_ids.withColumn("_trusted", F.lit(1))), "doc_id", "left")
+    marked = docs.select("doc_id", "text").join(trusted_ids.withColumn("_trusted", F.lit(1)), "doc_id", "left")
     counted = (marked.select("_trusted", F.explode(slots(words(F.col("text")))).alias("slot"))
                .groupBy("slot").agg(F.count("*").alias("n"), F.count("_trusted").alias("trusted")).toPandas())
     n = np.ones((2, SLOTS))
