@@ -143,3 +143,13 @@ def test_chunked_line_windows_equal_plain_windows(spark, sf001):
     for k in a:
         assert a[k][0] == b[k][0]
         assert abs(a[k][1] - b[k][1]) < 1e-9
+
+
+def test_product_models_report_every_kind_and_isolate_a_bad_series(spark):
+    rng = np.random.default_rng(12)
+    rows = [(p, START + dt.timedelta(days=i), float(10 + rng.normal()), 5.0 if p != "BAD" else None, float(rng.integers(9)))
+            for p in ("A", "B", "BAD") for i in range(60)]
+    daily = spark.createDataFrame(rows, "product_id string, date date, revenue double, price double, quantity_sold double")
+    got = {r["product_id"]: r for r in series_models.fit_product_models(daily, ["revenue"]).collect()}
+    assert {p: (r["status"], r["n_days"]) for p, r in got.items()} == {"A": ("ok", 60), "B": ("ok", 60), "BAD": ("failed", 60)}
+    assert got["BAD"]["rmse"] is None and got["A"]["rmse"] != got["B"]["rmse"]
