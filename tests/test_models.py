@@ -153,3 +153,13 @@ def test_product_models_report_every_kind_and_isolate_a_bad_series(spark):
     got = {r["product_id"]: r for r in series_models.fit_product_models(daily, ["revenue"]).collect()}
     assert {p: (r["status"], r["n_days"]) for p, r in got.items()} == {"A": ("ok", 60), "B": ("ok", 60), "BAD": ("failed", 60)}
     assert got["BAD"]["rmse"] is None and got["A"]["rmse"] != got["B"]["rmse"]
+
+
+def test_order_search_over_many_series_finds_each_ones_order(spark):
+    rng = np.random.default_rng(13)
+    series = {"WALK": np.cumsum(rng.normal(size=200)), "NOISE": rng.normal(size=200), "SHORT": np.arange(5.0)}
+    got = {r["product_id"]: r for r in series_models.arima_order_search(_series_frame(spark, series)).collect()}
+    assert {p: r["d"] for p, r in got.items()} == {"WALK": 1, "NOISE": 0}
+    for p, r in got.items():
+        fits = [arima.fit(series[p], Order(a, r["d"], b), condition=3) for a in range(4) for b in range(4)]
+        assert r["fits_ok"] == sum(f.ok for f in fits) and np.isclose(r["aic"], min(f.aic for f in fits if f.ok), rtol=1e-3)
