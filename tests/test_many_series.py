@@ -1,14 +1,19 @@
-"""Fits of many series at once.
+"""Fits of many series at once, and stores of many upload files.
 
-All series below are made up for the tests.
+All series and lines below are made up for the tests.
 """
 
 import datetime as dt
+import glob
+import re
 
 import numpy as np
 
 from tillcast.operators import arima, series_models
 from tillcast.operators.arima import Order
+from tillcast.plans import batches
+from tillcast.sources import stores
+from tillcast.sources.tables import SALES_SCHEMA
 
 START = dt.date(2023, 1, 2)
 
@@ -46,3 +51,27 @@ def test_series_stay_whole_however_they_arrive(spark, monkeypatch):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert {r["product_id"]: r["n"] for r in got} == {p: len(y) for p, y in series.items()}
     assert len(got) == len(series) and all(r["sorted"] for r in got)
+
+
+def _lines(spark, files: int):
+    sales = spark.range(200 * files).selectExpr("id % 200 + 1 AS line_no", "id div 200 AS source_file_id",
+                                                "DATE'2024-01-01' AS date", "'A' AS product_id")
+    have = set(sales.columns)
+    return sales.selectExpr(*[f"CAST({f.name if f.name in have else 'NULL'} AS {f.dataType.simpleString()}) AS {f.name}"
+                              for f in SALES_SCHEMA.fields])
+
+
+def test_a_small_upload_is_loaded_as_one_file(spark, tmp_path):
+    good, _ = batches.load_sales_lines(spark, _lines(spark, 5), str(tmp_path))
+    assert good.count() == 1000
+    written = glob.glob(f"{tmp_path}/lines/*/*.parquet")
+    assert len(written) == len({re.search(r"source_file_id=(\d+)", p)[1] for p in written}) == 5
+
+
+def test_many_partitions_are_emptied(spark, tmp_path):
+    path = f"{tmp_path}/store"
+    stores.write_partitions(_lines(spark, 40), path, spread_col="line_no", block=stores.LINE_BLOCK)
+    gone = spark.range(1, 40).selectExpr("id AS source_file_id")
+    assert stores.empty_partitions(spark, path, gone) == dict.fromkeys(range(1, 40), 200)
+    assert [tuple(r) for r in spark.read.parquet(path).groupBy("source_file_id").count().collect()] == [(0, 200)]
+    assert stores.empty_partitions(spark, path, gone) == {}
