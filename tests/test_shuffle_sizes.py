@@ -6,6 +6,7 @@ import os
 import pytest
 
 from tillcast import session
+from tillcast.operators import ml
 from tillcast.sources.tables import read_table
 from tillcast.streaming import daily_totals
 
@@ -49,3 +50,19 @@ def test_state_of_a_stream_has_a_partition_for_each_core_at_most(spark, conf, tm
     assert len([name for name in os.listdir(tmp_path / "checkpoint/state/0") if name.isdigit()]) == cores
     assert int(conf.get(session.PARTITIONS_CONF)) == cores + 5
     assert daily_totals.read_totals(spark, f"{tmp_path}/totals").count() == 1
+
+
+def test_days_are_summed_before_they_come_to_one_task(spark, monkeypatch, capsys):
+    class Trees:
+        def fit(self, rows):
+            rows.explain(True)
+            return self
+
+        def transform(self, rows):
+            return rows.withColumn("prediction", rows.actual)
+
+    monkeypatch.setattr(ml, "gbt", lambda *a, **b: Trees())
+    daily = spark.createDataFrame([(dt.date(2024, 1, d), float(d)) for d in (1, 2, 2, 3)], "date date, value double")
+    assert ml.calendar_model(daily.groupBy("date").sum("value").withColumnRenamed("sum(value)", "value")).count() == 3
+    plan = capsys.readouterr().out
+    assert "Repartition 1, true" in plan and "Repartition 1, false" not in plan
