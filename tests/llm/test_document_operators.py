@@ -275,3 +275,17 @@ def test_quality_rules_trust_every_document_labelled_good(spark, tmp_path, monke
     monkeypatch.setattr(quality_rules, "learn_ratios", lambda docs, ids: seen.append(ids.count()) or learn(docs, ids))
     assert jobs.quality_rules(spark, str(tmp_path)).count() == 25_000
     assert seen == [25_000]
+
+
+def test_similar_groups_leave_no_shuffle_files_of_ended_steps(spark):
+    def shuffled() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {f for f in files.split("\n") if "shuffle_" in f}
+
+    before = shuffled()
+    jaccard_join.similar_groups(table(spark, [(i, prose(i % 20, 60), "a") for i in range(40)]).select("doc_id", "text"))
+    for _ in range(50):  # files go in the background
+        if not shuffled() - before:
+            break
+        time.sleep(0.2)
+    assert not shuffled() - before

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.word_hashes import mix, word_hashes
+from tillcast.session import free_shuffles
 
 #: What a segment of at most one shingle costs, in index rows.
 CHANCE_COST = 20
@@ -279,6 +280,7 @@ def similar_groups(docs: DataFrame, width: int = 4, threshold: int = 85) -> Data
     nothing.  Rows of one id are one document if their shingles agree, and
     linked in any case.
     """
+    free_shuffles(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     index = _index(docs, width).checkpoint()
     marks = ["mark_a", "mark_b", "n_shingles"]
