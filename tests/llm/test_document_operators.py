@@ -277,6 +277,13 @@ def test_quality_rules_trust_every_document_labelled_good(spark, tmp_path, monke
     assert seen == [25_000]
 
 
+def test_quality_rules_mark_few_texts_as_they_mark_many(spark):
+    docs = table(spark, [(1, "a b", "a"), (2, "c", "a")])
+    found = quality_rules.marked(docs, spark.createDataFrame([(2,)], "doc_id long"))
+    assert {r["doc_id"]: r["_trusted"] for r in found.collect()} == {1: None, 2: 1}
+    assert "ShuffledHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_similar_groups_leave_no_shuffle_files_of_ended_steps(spark):
     def shuffled() -> set[str]:
         files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
