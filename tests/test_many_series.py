@@ -8,6 +8,7 @@ import glob
 import re
 
 import numpy as np
+import pandas as pd
 
 from tillcast.operators import arima, series_models
 from tillcast.operators.arima import Order
@@ -75,3 +76,12 @@ def test_many_partitions_are_emptied(spark, tmp_path):
     assert stores.empty_partitions(spark, path, gone) == dict.fromkeys(range(1, 40), 200)
     assert [tuple(r) for r in spark.read.parquet(path).groupBy("source_file_id").count().collect()] == [(0, 200)]
     assert stores.empty_partitions(spark, path, gone) == {}
+
+
+def test_saved_models_of_a_batch_are_forecast_in_one_frame():
+    model = {"coefficients": [0.0] * 4 + [2.0], "sigma": 1.0, "recent_values": [5.0] * 16, "recent_errors": [0.0] * 8,
+             "recent_regressors": [[1.0]] * 16, "history_end": dt.date(2024, 2, 28)}
+    days = series_models._next_days(pd.DataFrame([{"product_id": p, **model} for p in "ab"]), 2, series_models.WEEKLY_ORDER)
+    assert list(zip(days["product_id"], days["step"], days["date"])) == [
+        (p, h, dt.date(2024, 2, 28) + dt.timedelta(days=h)) for p in "ab" for h in (1, 2)]
+    assert np.allclose(days["forecast"], 5.0) and (days["lower_ci"] < days["forecast"]).all()
