@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 #: White space that separates words: the space and the control characters 9 to 13.
 SPACES = r"[\x20\x09-\x0D]+"
-SPACE_CHARS = " \t\n\x0b\x0c\r"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
