@@ -1,5 +1,6 @@
 """Clean product days, odd sales, stock-outs, baskets, customer scores and corrected totals."""
 
+import datetime as dt
 import itertools
 import random
 from collections import Counter
@@ -8,7 +9,7 @@ import pytest
 
 from conftest import compare_with_sql
 from tillcast.plans import customers, product_days
-from tillcast.sources.tables import read_sales, read_table
+from tillcast.sources.tables import SALES_SCHEMA, distinct_lines, read_sales, read_table
 from tillcast.streaming import totals_log
 
 
@@ -56,3 +57,16 @@ def test_lines_without_date_or_product_are_quarantined(spark, odd, tmp_path):
     assert bad.count() > 0 and bad.where("reason IS NULL OR (date IS NOT NULL AND product_id IS NOT NULL)").count() == 0
     spellings = [r[0] for r in days.select("category").distinct().na.drop().collect()]
     assert len(spellings) == len({s.lower() for s in spellings})
+
+
+def test_quarantine_looks_for_copies_among_its_own_lines_only(spark, tmp_path, monkeypatch):
+    blank = dict.fromkeys(SALES_SCHEMA.names)
+    lines = [blank | {"source_file_id": 1, "line_no": n, "product_id": product, "date": dt.date(2024, 1, 1), "quantity_sold": 2}
+             for n, product in enumerate(("P1", "P1", " ", None, "P2")) for _ in range(2)]
+    compared = []
+    monkeypatch.setattr(product_days, "distinct_lines", lambda rows: compared.append(rows.count()) or distinct_lines(rows))
+    product_days.clean_days(spark.createDataFrame([tuple(r.values()) for r in lines], SALES_SCHEMA), str(tmp_path))
+    assert compared == [4]
+    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 2
+    days = spark.read.parquet(f"{tmp_path}/clean").select("product_id", "quantity_sold", "line_count").collect()
+    assert sorted(map(tuple, days)) == [("P1", 4, 2), ("P2", 2, 1)]

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tillcast.functions.columns import finite_or_null, sum_or_zero
 from tillcast.plans.alerts import REPEATED_UPLOADS_SQL, repeated_uploads
 from tillcast.session import new_work_dir
-from tillcast.sources.tables import current_sales, read_sales, read_table, split_quarantine
+from tillcast.sources.tables import (
+    LINE_KEY, current_sales, distinct_lines, files_with_status, read_sales, read_table, split_quarantine,
+)
 
 SUMS = ("quantity_sold", "reservations", "revenue", "stock_in", "stock_out")
 MEANS = ("price", "stock_level")
@@ -31,15 +33,17 @@ def clean_days(lines: DataFrame, path: str) -> None:
 
     Names and categories differ in spaces and case between lines.  A product
     gets the ones that most of its lines have, and a category one spelling for
-    all products.  The lines are read once: all choices are made on totals by
-    product, day, name and category.
+    all products.  All choices are made on totals by product, day, name and
+    category.  ``lines`` may hold copies of a line, which count once.  Copies share their
+    product and day, so lines are shuffled by these once, for both the copies and the totals.
     """
     tidy = lines.withColumns({c: F.nullif(F.trim(c), F.lit("")) for c in ("product_id", "product_name", "category")})
     good, bad = split_quarantine(tidy)
-    bad.write.parquet(f"{path}/quarantine")
+    distinct_lines(bad).write.parquet(f"{path}/quarantine")
     totals = {c: F.sum(finite_or_null(c) if c in ("price", "revenue") else F.col(c)).alias(c) for c in (*SUMS, *MEANS)}
     counts = [F.count(finite_or_null(c) if c == "price" else F.col(c)).alias(f"n_{c}") for c in MEANS]
-    (good.groupBy("product_id", "date", "product_name", "category").agg(F.count(F.lit(1)).alias("line_count"), *totals.values(), *counts)
+    once = good.repartition("product_id", "date").dropDuplicates(["product_id", "date", *LINE_KEY])
+    (once.groupBy("product_id", "date", "product_name", "category").agg(F.count(F.lit(1)).alias("line_count"), *totals.values(), *counts)
      .write.parquet(f"{path}/totals"))
     parts = lines.sparkSession.read.parquet(f"{path}/totals").withColumn("lower_category", F.lower("category"))
     spelling = _most_frequent(parts, ["lower_category"], "category")
@@ -54,7 +58,8 @@ def clean_product_days(spark: SparkSession, base_dir: str, path: str | None = No
     """The table that reports should read: current sales by product and day, repeated uploads left out."""
     path = path or new_work_dir(spark, "product-days")
     twice = repeated_uploads(spark, base_dir).where("counted_twice").select(F.col("file_id").alias("source_file_id"))
-    clean_days(_sales(spark, base_dir).join(twice, "source_file_id", "left_anti"), path)
+    files = files_with_status(read_table(spark, base_dir, "upload_log"), "completed").join(twice, "source_file_id", "left_anti")
+    clean_days(read_sales(spark, base_dir).join(files.checkpoint(), "source_file_id", "left_semi"), path)
     return spark.read.parquet(f"{path}/clean")
 
 
